@@ -30,6 +30,7 @@ def local_session(app_name: str = "hearthlink", cores: int | str = "*", shuffle_
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
