@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REGISTERED = F.col("device_id") != F.col("account_id")
+
+def is_registered():
+    """True for a sign-on row whose device id differs from its account id."""
+    return F.col("device_id") != F.col("account_id")
 
 
 def clean_device_rows(devices: DataFrame, country: str | None = "US", registered: bool | None = None) -> DataFrame:
@@ -19,9 +22,9 @@ def clean_device_rows(devices: DataFrame, country: str | None = "US", registered
     if country is not None:
         cond = cond & (F.col("signup_country") == country)
     if registered is True:
-        cond = cond & REGISTERED
+        cond = cond & is_registered()
     elif registered is False:
-        cond = cond & ~REGISTERED
+        cond = cond & ~is_registered()
     return devices.filter(cond)
 
 
@@ -30,7 +33,7 @@ def eligible_devices(devices: DataFrame, country: str | None = "US", registered:
     return (
         clean_device_rows(devices, country, registered)
         .groupBy("device_id")
-        .agg(F.max(REGISTERED).alias("registered"))
+        .agg(F.max(is_registered()).alias("registered"))
     )
 
 

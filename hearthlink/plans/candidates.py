@@ -7,98 +7,61 @@ from pyspark.sql import functions as F
 
 from hearthlink.config import DEFAULTS, Params
 from hearthlink.operators import candidates as c
-from hearthlink.plans import graph as graph_plans
 from hearthlink.plans.graph import SPANS_CTE
-from hearthlink.sources.sinks import new_run_folder, path_exists, read_stored, write_table
-from hearthlink.sources.tables import Inputs, inputs
-
-
-def _keys(t: Inputs, registered: bool) -> DataFrame:
-    return c.phone_keys_registered(t.devices) if registered else c.phone_keys_anonymous(t.messaging_ids)
-
-
-def _engaged(t: Inputs, p: Params, registered: bool) -> DataFrame:
-    return c.engaged_devices(c.recent_sessions(t.sessions, p.recent_since), t.devices, p.as_of, registered,
-                             p.lookback_days, p.tenure_days, p.min_manual_seconds)
-
-
-def colocated_frame(t: Inputs, graph: DataFrame, p: Params, registered: bool) -> DataFrame:
-    recent = c.recent_sessions(t.sessions, p.recent_since)
-    return c.colocated_pairs(graph, _engaged(t, p, registered), _keys(t, registered), c.device_view_time(recent))
-
-
-def candidates_frame(t: Inputs, graph: DataFrame, p: Params, registered: bool) -> DataFrame:
-    key = "account_id" if registered else "messaging_id"
-    best = c.most_active_ott(colocated_frame(t, graph, p, registered))
-    return best.withColumnRenamed("mobile_key", key)
+from hearthlink.plans.stages import Stages
+from hearthlink.sources.sinks import new_run_folder
 
 
 def engaged_devices(spark: SparkSession, base: str, mobile_registered: bool = True, p: Params = DEFAULTS) -> DataFrame:
-    return _engaged(inputs(spark, base), p, mobile_registered)
+    return Stages(spark, base, p).engaged(mobile_registered)
 
 
 def multi_platform_ips(spark: SparkSession, base: str, mobile_registered: bool = True,
                        p: Params = DEFAULTS) -> DataFrame:
-    t = inputs(spark, base)
-    return c.multi_platform_ips(graph_plans.graph_frame(spark, base, p), _engaged(t, p, mobile_registered))
+    s = Stages(spark, base, p)
+    return c.multi_platform_ips(s.graph(), s.engaged(mobile_registered))
 
 
 def colocated_pairs(spark: SparkSession, base: str, mobile_registered: bool = True,
                     p: Params = DEFAULTS) -> DataFrame:
-    return colocated_frame(inputs(spark, base), graph_plans.graph_frame(spark, base, p), p, mobile_registered)
+    return Stages(spark, base, p).colocated(mobile_registered)
 
 
-def build_candidates(spark: SparkSession, base: str, out: str, registered: bool, p: Params = DEFAULTS,
-                     graph_path: str | None = None) -> str:
-    """Write the candidate snapshot for the survey tool at ``out``, reusing a stored graph when given.
+def build_candidates(spark: SparkSession, base: str, root: str, registered: bool, p: Params = DEFAULTS) -> DataFrame:
+    """Write the candidate snapshot for the survey tool under ``root``.
 
-    When ``graph_path`` names no stored graph yet, the graph is built and stored there first.
+    A device-IP graph already stored under ``root`` by an earlier complete run is reused; otherwise it is
+    built and stored there first.  Returns the stored snapshot.
     """
-    if graph_path is None:
-        graph = graph_plans.graph_frame(spark, base, p)
-    else:
-        if not path_exists(spark, graph_path):
-            graph_plans.build_device_ip_graph(spark, base, graph_path, p)
-        graph = read_stored(spark, graph_path)
-    write_table(candidates_frame(inputs(spark, base), graph, p, registered), out, mode="overwrite")
-    return out
-
-
-def _whole_job(spark: SparkSession, base: str, registered: bool, p: Params) -> DataFrame:
-    run = new_run_folder(spark, "candidates")
-    out = build_candidates(spark, base, run + ("/registered" if registered else "/anonymous"), registered, p,
-                           graph_path=run + "/graph")
-    return read_stored(spark, out)
+    return Stages(spark, base, p, root=root, reuse=("graph",)).candidates(registered)
 
 
 def candidates_registered(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
     """Whole job: registered-phone candidates, stored as a snapshot."""
-    return _whole_job(spark, base, True, p)
+    return build_candidates(spark, base, new_run_folder(spark, "candidates"), True, p)
 
 
 def candidates_anonymous(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
     """Whole job: anonymous-phone candidates keyed by messaging id, stored as a snapshot."""
-    return _whole_job(spark, base, False, p)
+    return build_candidates(spark, base, new_run_folder(spark, "candidates"), False, p)
 
 
 def ott_top_title(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
-    t = inputs(spark, base)
-    cands = candidates_frame(t, graph_plans.graph_frame(spark, base, p), p, True)
-    out = c.top_title(cands, c.recent_sessions(t.sessions, p.recent_since), t.content)
+    s = Stages(spark, base, p)
+    out = c.top_title(s.candidates(True), s.recent(), s.t.content)
     return out.select("ip", "account_id", "ott_device_id", "ott_app", "video_id", "top_manual_time", "title")
 
 
 def candidate_reach(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
-    t = inputs(spark, base)
-    graph = graph_plans.graph_frame(spark, base, p)
-    reg = candidates_frame(t, graph, p, True).agg(F.countDistinct("account_id").alias("num_mobile_keys"))
-    anon = candidates_frame(t, graph, p, False).agg(F.countDistinct("messaging_id").alias("num_mobile_keys"))
+    s = Stages(spark, base, p)
+    reg = s.candidates(True).agg(F.countDistinct("account_id").alias("num_mobile_keys"))
+    anon = s.candidates(False).agg(F.countDistinct("messaging_id").alias("num_mobile_keys"))
     return (reg.select(F.lit("registered").alias("segment"), "num_mobile_keys")
             .unionByName(anon.select(F.lit("anonymous").alias("segment"), "num_mobile_keys")))
 
 
 def least_watched_candidates(spark: SparkSession, base: str, k: int = 100, p: Params = DEFAULTS) -> DataFrame:
-    return c.least_watched(colocated_pairs(spark, base, True, p), k)
+    return c.least_watched(Stages(spark, base, p).colocated(True), k)
 
 
 # ---------------------------------------------------------------------------------------------------------

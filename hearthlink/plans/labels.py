@@ -6,52 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlink.config import DEFAULTS, Params
 from hearthlink.operators import labels as lb
-from hearthlink.plans import graph as graph_plans
-from hearthlink.plans.candidates import BASE_OTT_SQL_LIST, CANDIDATES_CTE, MOBILE_SQL_LIST, candidates_frame
+from hearthlink.plans.candidates import BASE_OTT_SQL_LIST, CANDIDATES_CTE, MOBILE_SQL_LIST
 from hearthlink.plans.graph import SPANS_CTE
-from hearthlink.sources.tables import Inputs, inputs
-
-
-def survey_label_frames(t: Inputs, graph: DataFrame, p: Params) -> tuple[DataFrame, DataFrame]:
-    reg = lb.survey_labels_registered(candidates_frame(t, graph, p, True), t.survey_responses, t.devices,
-                                      t.messaging_ids, p.registered_campaigns)
-    anon = lb.survey_labels_anonymous(candidates_frame(t, graph, p, False), t.survey_responses, t.messaging_ids,
-                                      p.anonymous_campaigns)
-    return reg, anon
-
-
-def exclusive_frame(t: Inputs, graph: DataFrame, p: Params) -> DataFrame:
-    return lb.exclusive_pairs(lb.consistent_labels(*survey_label_frames(t, graph, p)))
-
-
-def login_frame(t: Inputs, graph: DataFrame, p: Params) -> DataFrame:
-    w = p.login_window
-    dual = lb.dual_platform_accounts(lb.active_account_devices(t.impressions, t.devices, w.start, w.end))
-    return lb.login_labels(lb.primary_device_ips(dual, graph))
-
-
-def _setup(spark: SparkSession, base: str, p: Params):
-    return inputs(spark, base), graph_plans.graph_frame(spark, base, p)
+from hearthlink.plans.stages import Stages
+from hearthlink.sources.tables import inputs
 
 
 def survey_labels_registered(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
-    return survey_label_frames(*_setup(spark, base, p), p)[0]
+    return Stages(spark, base, p).survey_labels(True)
 
 
 def survey_labels_anonymous(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
-    return survey_label_frames(*_setup(spark, base, p), p)[1]
+    return Stages(spark, base, p).survey_labels(False)
 
 
 def consistent_survey_labels(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
-    return lb.consistent_labels(*survey_label_frames(*_setup(spark, base, p), p))
+    s = Stages(spark, base, p)
+    return lb.consistent_labels(s.survey_labels(True), s.survey_labels(False))
 
 
 def exclusive_survey_pairs(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
-    return exclusive_frame(*_setup(spark, base, p), p)
+    return Stages(spark, base, p).exclusive_pairs()
 
 
 def conflicting_survey_answers(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
-    return lb.conflicting_answers(*survey_label_frames(*_setup(spark, base, p), p))
+    s = Stages(spark, base, p)
+    return lb.conflicting_answers(s.survey_labels(True), s.survey_labels(False))
 
 
 def active_account_devices(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
@@ -64,11 +44,12 @@ def dual_platform_accounts(spark: SparkSession, base: str, p: Params = DEFAULTS)
 
 
 def primary_device_ips(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
-    return lb.primary_device_ips(dual_platform_accounts(spark, base, p), graph_plans.graph_frame(spark, base, p))
+    s = Stages(spark, base, p)
+    return lb.primary_device_ips(dual_platform_accounts(spark, base, p), s.graph())
 
 
 def login_labels(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
-    return login_frame(*_setup(spark, base, p), p)
+    return Stages(spark, base, p).login_labels()
 
 
 # ---------------------------------------------------------------------------------------------------------
