@@ -42,18 +42,28 @@ def write_table(
     sort_by: tuple[str, ...] = (),
     partition_by: tuple[str, ...] = (),
     num_partitions: int | None = None,
+    replace_partitions: bool = False,
+    range_by: tuple[str, ...] = (),
 ) -> None:
     """Store ``df`` as Parquet at ``path``.
 
     ``mode='overwrite'`` replaces a previous version, so a rerun after a stop yields the same table;
-    ``mode='errorifexists'`` refuses to replace one.
+    ``mode='errorifexists'`` refuses to replace one.  With ``replace_partitions`` an overwrite replaces
+    only the ``partition_by`` values present in ``df``, so re-loading the same files replaces rather than
+    duplicates their partitions.  ``range_by`` range-partitions the rows first (e.g. by event time), so each
+    task writes a contiguous slice and a date folder gets a few large files rather than one per task; a
+    heavy date still splits across tasks.
     """
     out = df
+    if range_by:
+        out = out.repartitionByRange(*range_by)
     if distribute_by:
         out = out.repartition(num_partitions, *distribute_by) if num_partitions else out.repartition(*distribute_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     writer = out.write.mode(mode)
+    if replace_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
