@@ -2,9 +2,10 @@
 
 The graph feeds candidate generation and login labels; candidates feed the survey labels; labelled pairs
 feed four feature branches.  Re-deriving them inside every consumer would multiply the log scans and make
-the plans deep.  A ``Stages`` object stores each intermediate once, in the run's folder under the shared
-checkpoint location, and hands out the stored copy: lineage is cut, every consumer scans a small Parquet
-table, and an executor lost mid-run costs only the stage it was working on.
+the plans deep.  A ``Stages`` object stores each reused intermediate (graph, candidate snapshots, labelled pairs, feature
+tables) once, in the run's folder under the shared checkpoint location, and hands out the stored copy:
+lineage is cut, every consumer scans a small Parquet table, and an executor lost mid-run costs only the
+stage it was working on.  Intermediates with a single consumer stay lazy plans inside that consumer.
 """
 
 from __future__ import annotations
@@ -42,6 +43,12 @@ class Stages:
             self._stored[name] = read_stored(self.spark, path)
         return self._stored[name]
 
+    def lazy(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Build once per run but keep as a plan: for intermediates that feed a single stored stage."""
+        if name not in self._stored:
+            self._stored[name] = build()
+        return self._stored[name]
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -61,18 +68,18 @@ class Stages:
 
     def engaged(self, registered: bool) -> DataFrame:
         p = self.p
-        return self.store(
+        return self.lazy(
             f"engaged_{'registered' if registered else 'anonymous'}",
             lambda: c.engaged_devices(self.recent(), self.t.devices, p.as_of, registered, p.lookback_days,
                                       p.tenure_days, p.min_manual_seconds),
         )
 
     def view_time(self) -> DataFrame:
-        return self.store("ott_view_time", lambda: c.device_view_time(self.recent()))
+        return self.lazy("ott_view_time", lambda: c.device_view_time(self.recent()))
 
     def colocated(self, registered: bool) -> DataFrame:
         keys = c.phone_keys_registered(self.t.devices) if registered else c.phone_keys_anonymous(self.t.messaging_ids)
-        return self.store(
+        return self.lazy(
             f"colocated_{'registered' if registered else 'anonymous'}",
             lambda: c.colocated_pairs(self.graph(), self.engaged(registered), keys, self.view_time()),
         )
@@ -96,7 +103,7 @@ class Stages:
             return lb.survey_labels_anonymous(self.candidates(False), t.survey_responses, t.messaging_ids,
                                               p.anonymous_campaigns)
 
-        return self.store(f"survey_labels_{'registered' if registered else 'anonymous'}", build)
+        return self.lazy(f"survey_labels_{'registered' if registered else 'anonymous'}", build)
 
     def exclusive_pairs(self) -> DataFrame:
         return self.store(
