@@ -4,18 +4,19 @@ A new phone viewer "migrates" when a TV first seen later shares one of its addre
 latest new phone on that address before the TV (the last touch).  Migration applies no crowding cap, so a
 carrier address can hold a great many phones.  The monthly count therefore never forms phone x TV pairs:
 phone and TV first views are merged into one time line per address, a running "latest phone so far" is
-carried forward, and each TV reads its winner off that line.  The work is one sort per address and is
-linear in the rows.  The full pair list (``last_touch_pairs``) is built only for the audit that needs every
-pair.
+carried forward, and each TV reads its winner off that line.  The work is linear in the rows, and the time
+line of a crowded address is scanned in range slices (``operators.ordered``), so no address lands whole in
+one task.  The full pair list (``last_touch_pairs``) is built only for the audit that needs every pair.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthlink.operators import ordered
 from hearthlink.config import MIGRATION_TAXONOMY, MOBILE_CODES, APP_PREFIX, Taxonomy
 from hearthlink.functions.expressions import app_code, month_start, resolved_ip, ts_lit
 
@@ -107,7 +108,7 @@ def last_touch_pairs(history: DataFrame, retention: DataFrame, returning: DataFr
     """Every (phone, TV) sharing an address with the phone first seen no later than the TV.
 
     ``mobile_order`` numbers a TV's phones newest first (ties by smallest id); unmatched phones get one row
-    with NULL TV and order.
+    with NULL TV and order.  The numbering runs in range slices, so a TV with very many phones is spread.
     """
     mob, ott = _sides(history, retention, returning)
     matched = (
@@ -116,8 +117,8 @@ def last_touch_pairs(history: DataFrame, retention: DataFrame, returning: DataFr
         .select("mobile_device_id", "ott_device_id", "first_view_ts", "retained")
         .distinct()
     )
-    w = Window.partitionBy("ott_device_id").orderBy(F.desc("first_view_ts"), F.asc("mobile_device_id"))
-    ranked = matched.withColumn("mobile_order", F.row_number().over(w))
+    ranked = ordered.position(matched, ["ott_device_id"], [F.desc("first_view_ts"), F.asc("mobile_device_id")],
+                              "mobile_order")
     unmatched = (
         retention.select(F.col("device_id").alias("mobile_device_id"), "first_view_ts", "retained")
         .join(matched.select("mobile_device_id"), "mobile_device_id", "left_anti")
@@ -132,7 +133,8 @@ def last_touch_winners(history: DataFrame, retention: DataFrame, returning: Data
 
     Per address, phone and TV first views are merged into one order: by time, phones before TVs at equal
     times, phones by id descending so that the smallest id is the latest.  The running last phone at a TV's
-    row is that address's best phone for it; the TV then keeps the best over its addresses.
+    row is that address's best phone for it; the TV then keeps the best over its addresses (latest first
+    view, then smallest id), found by two aggregates rather than a per-TV window.
     """
     mob, ott = _sides(history, retention, returning)
     phone = F.struct(F.col("first_view_ts").alias("fv"), F.col("mobile_device_id").alias("id"))
@@ -143,16 +145,16 @@ def last_touch_winners(history: DataFrame, retention: DataFrame, returning: Data
                                 F.lit(None).cast("string").alias("mobile_device_id"), "ott_device_id",
                                 F.lit(None).cast("struct<fv:timestamp_ntz,id:string>").alias("phone")))
     )
-    running = (Window.partitionBy("ip").orderBy("t", "kind", F.desc_nulls_last("mobile_device_id"))
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    order = [F.asc("t"), F.asc("kind"), F.desc_nulls_last("mobile_device_id")]
     per_ip = (
-        events.withColumn("best", F.last("phone", ignorenulls=True).over(running))
+        ordered.running_last(events, ["ip"], order, ["phone"], ["best"])
         .filter((F.col("kind") == 1) & F.col("best").isNotNull())
         .select("ott_device_id", F.col("best.fv").alias("fv"), F.col("best.id").alias("mobile_device_id"))
     )
-    w = Window.partitionBy("ott_device_id").orderBy(F.desc("fv"), F.asc("mobile_device_id"))
+    latest = per_ip.groupBy("ott_device_id").agg(F.max("fv").alias("fv"))
     return (
-        per_ip.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+        per_ip.join(latest, ["ott_device_id", "fv"])
+        .groupBy("ott_device_id").agg(F.min("mobile_device_id").alias("mobile_device_id"))
         .select("mobile_device_id").distinct()
     )
 
