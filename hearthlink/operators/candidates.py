@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlink.config import BASE_TAXONOMY, Taxonomy
+from hearthlink.operators.ordered import first_by_order
 from hearthlink.functions.expressions import app_code, broadcast_if_small, classify, ts_lit
 
 
@@ -135,9 +136,8 @@ def top_title(candidates: DataFrame, recent: DataFrame, content: DataFrame) -> D
         .groupBy("device_id", "video_id")
         .agg(F.sum("manual_time").alias("top_manual_time"))
     )
-    w = Window.partitionBy("device_id").orderBy(F.desc("top_manual_time"), F.asc("video_id"))
     top = (
-        per_video.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+        first_by_order(per_video, ["device_id"], [-F.col("top_manual_time"), F.col("video_id")])
         .select(F.col("device_id").alias("ott_device_id"), "video_id", "top_manual_time")
     )
     titles = broadcast_if_small(content.select("video_id", "title"))

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlink.functions.expressions import epoch_seconds, resolved_ip, safe_ratio, ts_lit
+from hearthlink.operators.ordered import running_last
 
 PAIR = ("ip", "mobile_device_id", "ott_device_id")
 DEVICE_PAIR = ("mobile_device_id", "ott_device_id")
@@ -143,7 +144,9 @@ def pair_timeline(pairs: DataFrame, sessions: DataFrame, start: dt.datetime, end
 
     Rows are distinct per pair on (device, play start, play end, manual, autoplay).  Order: play start
     (NULLs last), play end, device, manual, autoplay, all ascending.  ``next_*`` are the nearest following
-    non-NULL value of each column separately.
+    non-NULL value of each column separately.  The order is total, so "nearest following" is "latest
+    preceding" in the reversed order; that scan runs in range slices, so a pair with a very busy device
+    (a test-rig TV) is spread over tasks.
     """
     cond = (F.col("view_time") > 0) & F.col("start_ts").between(ts_lit(start), ts_lit(end))
     if floor is not None:
@@ -155,14 +158,10 @@ def pair_timeline(pairs: DataFrame, sessions: DataFrame, start: dt.datetime, end
         .unionByName(keys.withColumn("device_id", F.col("ott_device_id")))
     )
     rows = sides.join(sess, "device_id").select(*PAIR, *TIMELINE_ROW).distinct()
-    order = [F.asc_nulls_last(c) for c in ("play_start_ts", "play_end_ts", "device_id", "manual_time", "autoplay_time")]
-    following = Window.partitionBy(*PAIR).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-    return rows.select(
-        *PAIR, *TIMELINE_ROW,
-        F.first("device_id", ignorenulls=True).over(following).alias("next_device_id"),
-        F.first("play_start_ts", ignorenulls=True).over(following).alias("next_start_ts"),
-        F.first("play_end_ts", ignorenulls=True).over(following).alias("next_end_ts"),
-    )
+    reverse = [F.desc_nulls_first(c) for c in ("play_start_ts", "play_end_ts", "device_id", "manual_time",
+                                                "autoplay_time")]
+    return running_last(rows, list(PAIR), reverse, ["device_id", "play_start_ts", "play_end_ts"],
+                        ["next_device_id", "next_start_ts", "next_end_ts"], include_current=False)
 
 
 def session_overlap(timeline: DataFrame, grace_minutes: int = 0) -> DataFrame:

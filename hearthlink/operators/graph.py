@@ -3,9 +3,10 @@
 Plan shape.  The hit log is scanned once.  Hits are reduced to one row per (device, resolved IP) carrying
 the hit count, the latest hit and the catalogue-conditional activity span, so the per-edge facts the
 graph needs come out of a single partial-then-final aggregate.  The map-side partial aggregate also folds
-the hottest keys (a test rig sending a tenth of all hits) before anything is shuffled.  Device ranks are a
-window partitioned by device; the crowding cap is a ``groupBy`` on IP joined back, so no window is ever
-partitioned by a crowded (carrier) address.  Arrival order is ranked per IP only after the cap, when each
+the hottest keys (a test rig sending a tenth of all hits) before anything is shuffled.  The top-IP cut of a
+device is a two-level top-k (per salt bucket, then over the few survivors), so a device seen on a great many
+addresses is spread over tasks; the full per-device rank uses range slices.  The crowding cap is a
+``groupBy`` on IP joined back, so no window is ever partitioned by a crowded (carrier) address.  Arrival order is ranked per IP only after the cap, when each
 IP holds at most ``max_devices`` edges.
 """
 
@@ -22,6 +23,7 @@ from hearthlink.functions.expressions import (
     resolved_ip,
 )
 from hearthlink.operators.devices import clean_device_ids
+from hearthlink.operators.ordered import position
 
 EDGE_KEYS = ("device_id", "ip")
 
@@ -78,10 +80,36 @@ def device_ip_activity(impressions: DataFrame, devices: DataFrame, app_catalog:
     return facts.join(clean_device_ids(devices, country), "device_id", "left_semi")
 
 
+def ip_order() -> list:
+    """A device's IPs best first: most hits, then latest hit."""
+    return [F.desc("hits"), F.desc("last_ts")]
+
+
 def rank_device_ips(activity: DataFrame) -> DataFrame:
-    """``ip_rank``: rank of each IP within its device by hits, then recency, both descending (ties share)."""
-    w = Window.partitionBy("device_id").orderBy(F.desc("hits"), F.desc("last_ts"))
-    return activity.withColumn("ip_rank", F.rank().over(w))
+    """``ip_rank``: rank of each IP within its device by hits, then recency, both descending (ties share).
+
+    Ranked in range slices, so a device with a great many IPs does not gather in one task.
+    """
+    return position(activity, ["device_id"], ip_order(), "ip_rank", how="rank")
+
+
+def top_device_ips(activity: DataFrame, max_rank: int, salts: int = 64) -> DataFrame:
+    """Edges whose ``ip_rank`` (as in ``rank_device_ips``) is at most ``max_rank``, with that rank.
+
+    Two-level top-k: rank within (device, hash bucket of the IP), keep local ranks up to ``max_rank``, then
+    rank the survivors per device.  Local rank never exceeds global rank, and every edge better than a kept
+    edge is kept, so the kept ranks are exact.  Each device keeps at most ``salts`` x ``max_rank`` rows plus
+    ties, so the second window is small even for a device seen on millions of addresses.
+    """
+    local = Window.partitionBy("device_id", "_salt").orderBy(*ip_order())
+    survivors = (
+        activity.withColumn("_salt", F.pmod(F.xxhash64("ip"), F.lit(salts)))
+        .withColumn("_local", F.rank().over(local))
+        .filter(F.col("_local") <= max_rank)
+        .drop("_salt", "_local")
+    )
+    w = Window.partitionBy("device_id").orderBy(*ip_order())
+    return survivors.withColumn("ip_rank", F.rank().over(w)).filter(F.col("ip_rank") <= max_rank)
 
 
 def household_ips(activity: DataFrame, max_devices: int = 5) -> DataFrame:
@@ -116,7 +144,7 @@ def prune_edges(activity: DataFrame, max_devices: int = 5, max_rank: int = 10) -
 
     Both the rank and the device cap are computed on the unpruned edges, then applied together.
     """
-    ranked = rank_device_ips(activity).filter(F.col("ip_rank") <= max_rank)
+    ranked = top_device_ips(activity, max_rank)
     return ranked.join(household_ips(activity, max_devices).select("ip"), "ip", "left_semi")
 
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlink.config import APP_PREFIX, LOGIN_TAXONOMY, MOBILE_CODES, Taxonomy
 from hearthlink.functions.expressions import app_code, classify, ts_lit
+from hearthlink.operators.ordered import attach, first_by_order
 
 LABEL_COLUMNS = ("ip", "mobile_device_id", "ott_device_id", "ott_app", "mobile_registered", "button_id")
 
@@ -68,12 +69,14 @@ def all_survey_labels(registered: DataFrame, anonymous: DataFrame) -> DataFrame:
 
 def consistent_labels(registered: DataFrame, anonymous: DataFrame) -> DataFrame:
     """Pairs with exactly one distinct answer over all their rows and IPs; ``label = button_id``."""
-    pair = Window.partitionBy("mobile_device_id", "ott_device_id")
+    pair = ["mobile_device_id", "ott_device_id"]
+    labels = all_survey_labels(registered, anonymous)
+    agreed = (
+        labels.groupBy(*pair).agg(F.min("button_id").alias("_lo"), F.max("button_id").alias("_hi"))
+        .filter(F.col("_lo") == F.col("_hi")).select(*pair)
+    )
     return (
-        all_survey_labels(registered, anonymous)
-        .withColumn("_lo", F.min("button_id").over(pair))
-        .withColumn("_hi", F.max("button_id").over(pair))
-        .filter(F.col("_lo") == F.col("_hi"))
+        attach(labels, agreed, pair, "left_semi")
         .select("ip", F.concat("mobile_device_id", "ott_device_id").alias("pairing_id"), "mobile_device_id",
                 "ott_device_id", "ott_app", "mobile_registered", "button_id", F.col("button_id").alias("label"))
     )
@@ -93,15 +96,13 @@ def conflicting_answers(registered: DataFrame, anonymous: DataFrame) -> DataFram
 
 def exclusive_pairs(labels: DataFrame) -> DataFrame:
     """Adds ``num_ott`` (distinct TVs per phone, counted first), then keeps TVs claimed by one phone only."""
-    per_phone = Window.partitionBy("mobile_device_id")
-    per_tv = Window.partitionBy("ott_device_id")
-    return (
-        labels.withColumn("num_ott", F.size(F.collect_set("ott_device_id").over(per_phone)).cast("bigint"))
-        .withColumn("_lo", F.min("mobile_device_id").over(per_tv))
-        .withColumn("_hi", F.max("mobile_device_id").over(per_tv))
-        .filter(F.col("_lo") == F.col("_hi"))
-        .drop("_lo", "_hi")
+    num_ott = labels.groupBy("mobile_device_id").agg(F.countDistinct("ott_device_id").alias("num_ott"))
+    single = (
+        labels.groupBy("ott_device_id")
+        .agg(F.min("mobile_device_id").alias("_lo"), F.max("mobile_device_id").alias("_hi"))
+        .filter(F.col("_lo") == F.col("_hi")).select("ott_device_id")
     )
+    return attach(attach(labels, num_ott, ["mobile_device_id"]), single, ["ott_device_id"], "left_semi")
 
 
 # ---------------------------------------------------------------------------------------------------------
@@ -129,13 +130,12 @@ def active_account_devices(impressions: DataFrame, devices: DataFrame, start: dt
 
 def dual_platform_accounts(active: DataFrame) -> DataFrame:
     """Rows of accounts that have both a 'Mobile' and an 'OTT' device."""
-    acct = Window.partitionBy("account_id")
-    return (
-        active.withColumn("_m", F.max(F.col("device_class") == "Mobile").over(acct))
-        .withColumn("_o", F.max(F.col("device_class") == "OTT").over(acct))
-        .filter(F.col("_m") & F.col("_o"))
-        .drop("_m", "_o")
+    both = (
+        active.groupBy("account_id")
+        .agg(F.max(F.col("device_class") == "Mobile").alias("_m"), F.max(F.col("device_class") == "OTT").alias("_o"))
+        .filter(F.col("_m") & F.col("_o")).select("account_id")
     )
+    return attach(active, both, ["account_id"], "left_semi")
 
 
 def primary_device_ips(dual: DataFrame, graph: DataFrame, web: str = "Web") -> DataFrame:
@@ -143,8 +143,8 @@ def primary_device_ips(dual: DataFrame, graph: DataFrame, web: str = "Web") -> D
 
     A winner absent from the graph is not replaced by the runner-up.
     """
-    w = Window.partitionBy("account_id", "device_class").orderBy(F.desc("hits"), F.asc("device_id"))
-    winners = dual.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    winners = first_by_order(dual.select("account_id", "device_class", "device_id", "hits"),
+                             ["account_id", "device_class"], [-F.col("hits"), F.col("device_id")])
     edges = graph.filter(F.col("platform") != web).select("device_id", "ip")
     return winners.join(edges, "device_id").select("account_id", "device_class", "device_id", "ip").distinct()
 

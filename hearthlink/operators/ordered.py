@@ -55,12 +55,23 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
+    """Join one-row-per-group values back onto the rows, matching NULL group keys as equal (as a window
+    partition does).  ``how='left_semi'`` keeps only rows of the listed groups.
+
+    This is the aggregate-then-join form of an unordered window: the aggregate folds a hot group map-side,
+    and adaptive execution splits a hot group's rows in the join.
+    """
+    right = per_group.select(*[F.col(k).alias(f"_p{i}") for i, k in enumerate(by)],
+                             *[c for c in per_group.columns if c not in by])
+    cond = [rows[k].eqNullSafe(right[f"_p{i}"]) for i, k in enumerate(by)]
+    joined = rows.join(right, cond, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_p{i}" for i in range(len(by))])
+
+
 def _join_prefix(rows: DataFrame, prefix: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Left-join per-slice prefix columns onto the rows on (``by``, slice), NULL-safe on the group keys."""
-    keys = [*by, CHUNK]
-    right = prefix.select(*[F.col(k).alias(f"_p{i}") for i, k in enumerate(keys)], *cols)
-    cond = [rows[k].eqNullSafe(right[f"_p{i}"]) for i, k in enumerate(keys)]
-    return rows.join(right, cond, "left").drop(*[f"_p{i}" for i in range(len(keys))])
+    return attach(rows, prefix.select(*by, CHUNK, *cols), [*by, CHUNK])
 
 
 def position(df: DataFrame, by: Sequence[str], order: Sequence[Column], out: str,
