@@ -20,6 +20,7 @@ from hearthlink.functions.expressions import (
     app_code,
     broadcast_if_small,
     device_present,
+    epoch_seconds,
     resolved_ip,
 )
 from hearthlink.operators.devices import clean_device_ids
@@ -170,3 +171,22 @@ def device_ip_graph(impressions: DataFrame, devices: DataFrame, app_catalog: Dat
     activity = device_ip_activity(impressions, devices, app_catalog, country)
     spans = edge_spans(prune_edges(activity, max_devices, max_rank))
     return arrival_order(spans).select(*GRAPH_COLUMNS)
+
+
+def household_stats(graph: DataFrame) -> DataFrame:
+    """How the stored graph's addresses are populated, by number of devices on the address.
+
+    Per device count: the addresses holding that many devices, how many of them mix platforms (the ones
+    candidate pairing can use), and the average and largest spread in hours between their devices' first
+    activity.  Watching this table as the log grows shows whether the crowding cap still keeps
+    households and drops carriers.  Two grouped aggregates, both folded map-side.
+    """
+    spread = epoch_seconds(F.max("first_activity_ts")) - epoch_seconds(F.min("first_activity_ts"))
+    per_ip = graph.groupBy("ip").agg(F.count(F.lit(1)).alias("num_devices"),
+                                     F.countDistinct("platform").alias("_platforms"), spread.alias("_spread"))
+    return per_ip.groupBy("num_devices").agg(
+        F.count(F.lit(1)).alias("num_ips"),
+        F.sum(F.when(F.col("_platforms") > 1, 1).otherwise(0)).cast("bigint").alias("multi_platform_ips"),
+        (F.avg("_spread") / 3600.0).alias("avg_spread_hours"),
+        (F.max("_spread") / 3600.0).alias("max_spread_hours"),
+    )

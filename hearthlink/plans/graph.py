@@ -90,6 +90,11 @@ def graph_frame(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFra
     return g.device_ip_graph(t.impressions, t.devices, t.app_catalog, p.country, p.max_devices_per_ip, p.max_ip_rank)
 
 
+def household_graph_stats(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
+    """Distribution of the graph's addresses by device count, with platform mix and arrival spread."""
+    return g.household_stats(graph_frame(spark, base, p))
+
+
 GRAPH_LAYOUT = {"distribute_by": ("device_id",), "sort_by": ("ip", "device_id")}
 
 
@@ -205,3 +210,13 @@ EDGE_SPANS_SQL = "WITH" + SPANS_CTE + "\nSELECT ip, device_id, first_activity_ts
 IP_ARRIVAL_ORDER_SQL = "WITH" + SPANS_CTE + "\nSELECT ip, device_id, arrival_order FROM graph"
 DEVICE_IP_GRAPH_SQL = "WITH" + SPANS_CTE + """
 SELECT ip, device_id, first_activity_ts, last_activity_ts, app, platform, arrival_order FROM graph"""
+
+HOUSEHOLD_GRAPH_STATS_SQL = "WITH" + SPANS_CTE + """,
+per_ip AS (
+  SELECT ip, count(*) AS num_devices, count(DISTINCT platform) AS platforms,
+         floor(epoch(max(first_activity_ts))) - floor(epoch(min(first_activity_ts))) AS spread
+  FROM graph GROUP BY ip
+)
+SELECT num_devices, count(*) AS num_ips, sum(CASE WHEN platforms > 1 THEN 1 ELSE 0 END)::BIGINT AS multi_platform_ips,
+       avg(spread) / 3600.0 AS avg_spread_hours, max(spread) / 3600.0 AS max_spread_hours
+FROM per_ip GROUP BY num_devices"""

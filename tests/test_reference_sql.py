@@ -14,7 +14,7 @@ MODULES = ("graph", "candidates", "labels", "features", "migration", "audience",
 # Jobs whose logic is one pass over raw logs; cheap enough to run on the odd-rows copy as well.
 RAW_LOG_JOBS = {"resolved_ips", "platform_classes", "eligible_devices", "repeated_sign_ons", "device_ip_activity",
                 "device_ip_ranks", "household_ips", "pruned_edges", "crowded_ips", "devices_over_ten_ips",
-                "edge_spans", "ip_arrival_order", "impressions_quality_report", "sessions_quality_report",
+                "edge_spans", "ip_arrival_order", "household_graph_stats", "impressions_quality_report", "sessions_quality_report",
                 "survey_response_summary", "active_account_devices", "ip_platform_mix", "new_mobile_viewers",
                 "retention_flag", "returning_ott_devices", "last_touch_pairs", "monthly_migration",
                 "streaming_ott_view_time", "engaged_devices"}
