@@ -151,3 +151,19 @@ def least_watched(pairs: DataFrame, k: int = 100) -> DataFrame:
     top = pairs.orderBy(*order).limit(k)
     # The window runs over at most k rows that the limit has already gathered.
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *pairs.columns)
+
+
+def snapshot_changes(earlier: DataFrame, current: DataFrame, key: str = "account_id") -> DataFrame:
+    """Phone keys whose surveyed TV differs between two candidate snapshots, per household IP.
+
+    ``change`` is 'new' (no candidate before), 'dropped' (none now) or 'switched' (another TV).  Both
+    snapshots hold one row per (ip, key), so this is one full outer join on that key.
+    """
+    before = earlier.select("ip", key, F.col("ott_device_id").alias("earlier_ott_device_id"))
+    now = current.select("ip", key, F.col("ott_device_id").alias("current_ott_device_id"))
+    e, c = F.col("earlier_ott_device_id"), F.col("current_ott_device_id")
+    return (
+        before.join(now, ["ip", key], "full")
+        .filter(~e.eqNullSafe(c))
+        .withColumn("change", F.when(e.isNull(), "new").when(c.isNull(), "dropped").otherwise("switched"))
+    )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +49,21 @@ def candidates_anonymous(spark: SparkSession, base: str, p: Params = DEFAULTS) -
     return build_candidates(spark, base, new_run_folder(spark, "candidates"), False, p)
 
 
+def candidate_snapshot_changes(spark: SparkSession, base: str, p: Params = DEFAULTS,
+                               days_between: int = 30) -> DataFrame:
+    """Registered phone keys whose chosen TV changed between the snapshot ``days_between`` days before
+    ``as_of`` and the one at ``as_of``: the pairs worth surveying again.
+
+    Both snapshots are stored under one run folder and share one stored graph, which no date changes.
+    """
+    root = new_run_folder(spark, "candidate_changes")
+    current = Stages(spark, base, p, root=root + "/current")
+    earlier = Stages(spark, base, dataclasses.replace(p, as_of=p.as_of - dt.timedelta(days=days_between)),
+                     root=root + "/earlier")
+    earlier.adopt("graph", current.graph())
+    return c.snapshot_changes(earlier.candidates(True), current.candidates(True))
+
+
 def ott_top_title(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
     s = Stages(spark, base, p)
     out = c.top_title(s.candidates(True), s.recent(), s.t.content)
