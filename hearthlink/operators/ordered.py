@@ -7,15 +7,16 @@ operators here give the same results while bounding every task:
 1. The rows are range-partitioned on (group, order) into ``chunks`` slices.  Range partitioning is a
    function of the sort key, so equal keys always share a slice and a hot group is cut into consecutive
    slices of bounded size.
-2. The window runs per (group, slice), and its output is checkpointed to the session's shared checkpoint
-   folder.  The slice bounds come from a sample that Spark draws per exchange, so every consumer must read
-   the one stored copy; a lost executor then re-reads stored rows instead of re-slicing them.
+2. The window runs per (group, slice), and its output is written once as a table under the session's
+   shared checkpoint folder.  The slice bounds come from a sample that Spark draws per exchange, so every
+   consumer must read the one stored copy; a lost executor then re-reads stored rows instead of
+   re-slicing them.
 3. Each (group, slice) is reduced to one summary row (its row count, its last value).  A group has at most
    ``chunks`` summaries, so the cross-slice prefix (the offset of a slice, the value carried into it) is a
    window over bounded input.
 4. The prefix is joined back on (group, slice), with a null-safe match so NULL groups keep their carry.
 
-Cost: one range exchange, one hash exchange and one checkpoint write of the rows instead of one hash
+Cost: one range exchange, one hash exchange and one table write of the rows instead of one hash
 exchange; the summaries are tiny.  Use these where a group can be hot; a bounded group (after a crowding
 cap) keeps the plain window.
 """
@@ -27,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlink.sources.sinks import shared_root
+from hearthlink.sources.sinks import new_run_folder
 
 CHUNK = "_chunk"
 
@@ -50,9 +51,11 @@ def with_chunks(df: DataFrame, by: Sequence[str], order: Sequence[Column], chunk
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared folder so that all consumers see the same slices."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as a Parquet table in a fresh folder under the shared checkpoint location and read
+    it back, so that all consumers see the same slices.  One job, columnar, and it cuts the lineage."""
+    path = new_run_folder(df.sparkSession, "ordered") + "/slices"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
