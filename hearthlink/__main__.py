@@ -2,7 +2,7 @@
 
     python -m hearthlink <job> --input <folder with the raw tables> --output <folder for results> [options]
 
-Jobs: graph, candidates, survey-features, login-features, migration, audience, training, scoring, ingest,
+Jobs: graph, candidates, candidate-changes, survey-features, login-features, migration, audience, training, scoring, ingest,
 stream-activity, stream-view-time.  Dates are ISO strings (YYYY-MM-DD); nothing reads the clock.
 """
 
@@ -60,6 +60,8 @@ def main(argv: list[str] | None = None) -> None:
         graph.build_device_ip_graph(spark, base, out + "/graph", p)
     elif args.job == "candidates":
         candidates.build_candidates(spark, base, out, not args.anonymous, p)
+    elif args.job == "candidate-changes":
+        candidates.build_candidate_snapshot_changes(spark, base, out, p)
     elif args.job == "survey-features":
         features.build_survey_feature_table(spark, base, out, p)
     elif args.job == "login-features":

@@ -12,7 +12,7 @@ from hearthlink.config import DEFAULTS, Params
 from hearthlink.operators import candidates as c
 from hearthlink.plans.graph import SPANS_CTE
 from hearthlink.plans.stages import Stages
-from hearthlink.sources.sinks import new_run_folder
+from hearthlink.sources.sinks import new_run_folder, read_stored, write_table
 
 
 def engaged_devices(spark: SparkSession, base: str, mobile_registered: bool = True, p: Params = DEFAULTS) -> DataFrame:
@@ -49,19 +49,26 @@ def candidates_anonymous(spark: SparkSession, base: str, p: Params = DEFAULTS) -
     return build_candidates(spark, base, new_run_folder(spark, "candidates"), False, p)
 
 
-def candidate_snapshot_changes(spark: SparkSession, base: str, p: Params = DEFAULTS,
-                               days_between: int = 30) -> DataFrame:
-    """Registered phone keys whose chosen TV changed between the snapshot ``days_between`` days before
-    ``as_of`` and the one at ``as_of``: the pairs worth surveying again.
+def build_candidate_snapshot_changes(spark: SparkSession, base: str, root: str, p: Params = DEFAULTS,
+                                     days_between: int = 30) -> DataFrame:
+    """Store both candidate snapshots and their changes under ``root``; returns the stored changes.
 
-    Both snapshots are stored under one run folder and share one stored graph, which no date changes.
+    Both snapshots share one stored graph, which no date changes.
     """
-    root = new_run_folder(spark, "candidate_changes")
     current = Stages(spark, base, p, root=root + "/current")
     earlier = Stages(spark, base, dataclasses.replace(p, as_of=p.as_of - dt.timedelta(days=days_between)),
                      root=root + "/earlier")
     earlier.adopt("graph", current.graph())
-    return c.snapshot_changes(earlier.candidates(True), current.candidates(True))
+    changes = c.snapshot_changes(earlier.candidates(True), current.candidates(True))
+    write_table(changes, root + "/changes", mode="overwrite")
+    return read_stored(spark, root + "/changes")
+
+
+def candidate_snapshot_changes(spark: SparkSession, base: str, p: Params = DEFAULTS,
+                               days_between: int = 30) -> DataFrame:
+    """Registered phone keys whose chosen TV changed between the snapshot ``days_between`` days before
+    ``as_of`` and the one at ``as_of``: the pairs worth surveying again."""
+    return build_candidate_snapshot_changes(spark, base, new_run_folder(spark, "candidate_changes"), p, days_between)
 
 
 def ott_top_title(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
