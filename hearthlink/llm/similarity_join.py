@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hearthlink.llm.components import connected_components
 from hearthlink.llm.storage import Store
-from hearthlink.llm.words import chunks, hash_words, shingles
+from hearthlink.llm.words import chunks, split_words, shingles
 
 _BLOCK = 1 << 12  # shingle counts travel in blocks of this many
 _FILTER_BITS = 1 << 27  # size of the membership bitmap for texts to compare
@@ -43,7 +43,7 @@ def _shingle_counts(docs: DataFrame, size: int, slots: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(slots, np.uint32)
         for batch in chunks(batches, "text"):
-            found, _ = shingles(hash_words(batch.column(0)), size)
+            found, _ = shingles(split_words(batch.column(0)), size)
             total += np.bincount((found & np.uint64(slots - 1)).astype(np.int64), minlength=slots).astype(np.uint32)
         full = np.flatnonzero(total.reshape(-1, _BLOCK).any(axis=1))
         for at in range(0, len(full), 64):
@@ -72,7 +72,7 @@ def _shingle_counts(docs: DataFrame, size: int, slots: int) -> np.ndarray:
 
 def _ordered_sets(column: pa.Array, size: int, classes: np.ndarray) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted integers whose order is rare first."""
-    found, first = shingles(hash_words(column), size)
+    found, first = shingles(split_words(column), size)
     rarity = classes[(found & np.uint64(len(classes) - 1)).astype(np.int64)].astype(np.int64)
     keys = (rarity << 56) | (found >> np.uint64(8)).astype(np.int64)
     return [np.unique(keys[a:b]) for a, b in zip(first, first[1:])]

@@ -14,20 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _U = np.uint64
-_SEPARATORS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 _STEP = _U(0x9E3779B97F4A7C15)  # odd multiplier between byte positions
 _STEP_INVERSE = _U(pow(int(_STEP), -1, 1 << 64))
 
+_CODES = np.random.default_rng(20190801).integers(1, 1 << 63, 256, dtype=np.uint64) | _U(1)
+_CODES[0x41:0x5B] = _CODES[0x61:0x7B]
 
-def _tables() -> tuple[np.ndarray, np.ndarray]:
-    codes = np.random.default_rng(20190801).integers(1, 1 << 63, 256, dtype=np.uint64) | _U(1)
-    codes[0x41:0x5B] = codes[0x61:0x7B]
-    is_word = np.ones(256, bool)
-    is_word[list(_SEPARATORS)] = False
-    return codes, is_word
-
-
-_CODES, _IS_WORD = _tables()
+# Bytes that belong to words: all but white space, or only those of ASCII and other letters.
+NOT_BLANK = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
+LETTERS = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -47,28 +42,36 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    if n:
+        out[0] = _U(1)
+    return np.multiply.accumulate(out)
+
+
 @dataclass
 class Words:
-    """Hashed words of a batch: ``hashes[first[i]:first[i + 1]]`` belong to row i; byte spans are global."""
+    """Words of a batch; ``starts[first[i]:first[i + 1]]`` belong to row i.  Starts and ends are byte
+    positions in the joined texts."""
 
-    hashes: np.ndarray
-    first: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    first: np.ndarray
+    offsets: np.ndarray
+    _sums: np.ndarray
+    _shift: np.ndarray
 
-
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    if n:
-        out[0] = _U(1)
-    return np.multiply.accumulate(out)
+    def hashes(self, length: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of its first ``length`` bytes (all of a shorter word)."""
+        ends = self.ends if length is None else np.minimum(self.ends, self.starts + length)
+        return mix((self._sums[ends] - self._sums[self.starts]) * self._shift)
 
 
-def hash_words(column: pa.Array) -> Words:
+def split_words(column: pa.Array, members: np.ndarray = NOT_BLANK) -> Words:
     data, offsets = text_bytes(column)
     n = len(data)
     word = np.zeros(n + 1, bool)
-    word[:n] = _IS_WORD[data]
+    word[:n] = members[data]
     breaks = np.zeros(n + 1, bool)
     breaks[offsets] = True
     before = np.zeros(n + 1, bool)
@@ -76,9 +79,8 @@ def hash_words(column: pa.Array) -> Words:
     starts = np.flatnonzero(word & (~before | breaks))
     ends = np.flatnonzero(before & (~word | breaks))
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODES[data] * _powers(_STEP, n), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_STEP_INVERSE, n + 1)[starts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
+    np.cumsum(_CODES[data] * powers(_STEP, n), out=sums[1:])
+    return Words(starts, ends, np.searchsorted(starts, offsets), offsets, sums, powers(_STEP_INVERSE, n + 1)[starts])
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,12 +95,21 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     at = words.first[:-1][row] + np.arange(first[-1]) - first[:-1][row]
     end = words.first[1:][row]
     out = np.zeros(len(at), np.uint64)
-    padded = np.concatenate([words.hashes, np.zeros(size, np.uint64)])
-    for k, factor in enumerate(_powers(_U(0xD6E8FEB86659FD93), size + 1)[1:]):
+    padded = np.concatenate([words.hashes(), np.zeros(size, np.uint64)])
+    for k, factor in enumerate(powers(_U(0xD6E8FEB86659FD93), size + 1)[1:]):
         out += np.where(at + k < end, padded[at + k] * factor, _U(k + 1))
     return mix(out), first
 
 
+def runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` successive words, wherever texts begin; there are ``size - 1`` fewer than words."""
+    n = max(len(hashes) - size + 1, 0)
+    out = np.zeros(n, np.uint64)
+    for k, factor in enumerate(powers(_U(0xD6E8FEB86659FD93), size + 1)[1:]):
+        out += hashes[k:k + n] * factor
+    return mix(out)
+
+
 def chunks(batches, column: str, max_bytes: int = 1 << 20):
     """Cut record batches so that the texts of a piece hold about ``max_bytes`` at most (a longer text is
     alone), which bounds the working arrays of whatever hashes or encodes the piece."""
