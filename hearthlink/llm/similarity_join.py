@@ -235,6 +235,30 @@ def similar_documents(spark: SparkSession, docs: DataFrame, size: int = 5, perce
             .union(members.where("set_id is null").select("doc_id", "n", "doc_id")))
 
 
+def distinct_documents(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of linked ones: that with the smallest doc_id.
+
+    Of repeated rows (same doc_id and text) one stays.  Documents without words are not linked and stay.  Only documents
+    that may go are shuffled: a bitmap of fixed size lets the others pass.
+    """
+    store = Store(spark, "distinct_documents")
+    key = F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text"))
+    groups = store(similar_documents(spark, docs.select(key.alias("doc_id"), "text"), size, percent)
+                   .select(F.col("doc_id").alias("_key"), "component_id"), "groups")
+    copies = store(groups.where("_key <> component_id").select("_key").distinct(), "copies")
+    repeated = groups.groupBy("_key").agg(F.count("*").alias("k")).where("k > 1").select("_key")
+    bits = spark.sparkContext.broadcast(_bitmap(copies.union(repeated).select(F.xxhash64("_key").alias("key"))))
+
+    @F.arrow_udf("boolean")
+    def may_go(bit: pa.Array) -> pa.Array:
+        at = bit.to_numpy()
+        return pa.array((bits.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    marked = docs.withColumn("_key", key).withColumn("_go", may_go(F.pmod(F.xxhash64("_key"), F.lit(_FILTER_BITS))))
+    rest = marked.where("_go").join(copies, "_key", "left_anti").dropDuplicates(["_key"])
+    return marked.where("not _go").select(docs.columns).union(rest.select(docs.columns))
+
+
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of near-duplicate documents: five-word shingles, similarity of 0.8 or more."""
     return similar_documents(spark, spark.read.parquet(f"{base}/documents.parquet"))

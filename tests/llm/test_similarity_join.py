@@ -1,6 +1,6 @@
 import random
 
-from hearthlink.llm.similarity_join import similar_documents
+from hearthlink.llm.similarity_join import distinct_documents, similar_documents
 from texts import odd_texts, prose
 
 
@@ -45,3 +45,14 @@ def test_groups_equal_brute_force(spark):
 
 def test_empty_table(spark):
     assert similar_documents(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_of_each_group_stays(spark):
+    text, other = prose(1, 60), prose(2, 60)
+    rows = [(5, text, 1), (3, text + " more", 2), (9, other, 3), (9, other, 3), (9, prose(3, 60), 4), (None, text, 5),
+            (7, None, 6), (8, None, 7), (2, "", 8), (4, text, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
+    got = sorted(distinct_documents(spark, docs.where("doc_id is not null")).collect(), key=str)
+    assert got == sorted([r for r in docs.collect() if r.component_id in (2, 3, 4, 6, 7, 8)][:2]
+                         + [r for r in docs.collect() if r.component_id in (4, 6, 7, 8)], key=str)
+    assert distinct_documents(spark, docs).count() == 6
