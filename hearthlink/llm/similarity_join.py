@@ -230,7 +230,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, size: int = 5, perce
     grouped = (members.where("set_id is not null").select("doc_id", "n", "set_id")
                .join(groups, F.col("set_id") == groups.node, "left")
                .select("doc_id", "n", F.coalesce("component", "set_id").alias("component")))
-    names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    names = store(grouped.groupBy("component").agg(F.min("doc_id").alias("component_id")), "names")
     return (grouped.join(names, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
             .union(members.where("set_id is null").select("doc_id", "n", "doc_id")))
 
