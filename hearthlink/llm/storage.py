@@ -21,7 +21,7 @@ class Store:
         self._tables += 1
         return f"{self.folder}/{self._tables:03d}_{name}"
 
-    def __call__(self, df: DataFrame, name: str) -> DataFrame:
+    def __call__(self, df: DataFrame, name: str, **options: str) -> DataFrame:
         path = self.path(name)
-        df.write.parquet(path)
+        df.write.parquet(path, **options)
         return self.spark.read.schema(df.schema).parquet(path)
