@@ -64,15 +64,16 @@ def find_identifiers(spark: SparkSession, docs: DataFrame, confidence: float = 0
     """(doc_id, identifiers) for every row of ``docs(doc_id, text, ...)``; identifiers are start, kind, end, value.
 
     Kinds: ``email``, ``ip``, ``card``, ``phone`` and ``id`` for strings found by their wording.  A pattern needs
-    ``support`` different identifiers behind it, and ``confidence`` as the share of its occurrences in all texts
-    that lead to one.  A NULL or empty text has none.  Rows that repeat a doc_id are documents of their own.
+    ``support`` different identifiers behind it, and ``confidence`` as the share of its occurrences that lead to one, in
+    all texts with anything like an identifier.  A NULL or empty text has none.  Rows that repeat a doc_id are documents of their own.
     """
     store = Store(spark, "personal_data")
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = store(docs.select("doc_id", known_identifiers(F.col("text")).alias("known"),
+    found = store(docs.select("doc_id", "text", known_identifiers(F.col("text")).alias("known"),
                               matches(F.col("text"), UNSEEN).alias("others"))
                   .withColumn("others", F.filter("others", lambda x: ~overlaps(F.col("known"), x["start"], x["end"])))
-                  .withColumn("row", F.monotonically_increasing_id()), "found")
+                  .withColumns({"row": F.monotonically_increasing_id(),
+                                "text": F.when(F.size("known") + F.size("others") > 0, F.col("text"))}), "found")
     others = store(found.select("row", F.explode("others").alias("x"))
                    .select("row", "x.start", "x.end", "x.value", _wording(F.col("x.before")).alias("wording"))
                    .where("wording is not null"), "others")
@@ -85,9 +86,9 @@ def find_identifiers(spark: SparkSession, docs: DataFrame, confidence: float = 0
     frequent = store(graph.groupBy("wording").agg(F.count("*").alias("k")).where(F.col("k") >= support)
                      .select("wording"), "frequent")
     words = F.split(F.lower("text"), r"\s+")
-    pairs = docs.select(F.explode(F.zip_with(words, F.slice(words, 2, F.size(words)),
-                                             lambda a, b: F.concat(a, F.lit(" "), b))).alias("wording"))
-    totals = pairs.join(frequent, "wording", "left_semi").groupBy("wording").agg(F.count("*").alias("total"))
+    pairs = found.where("text is not null").select(F.explode(F.zip_with(
+        words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))).alias("wording"))
+    totals = pairs.where("wording is not null").groupBy("wording").agg(F.count("*").alias("total"))
     totals = store(frequent.join(totals, "wording", "left"), "totals")
     edges = store(graph.join(totals, "wording"), "edges")
 
