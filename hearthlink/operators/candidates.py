@@ -24,11 +24,14 @@ def recent_sessions(sessions: DataFrame, since: dt.datetime) -> DataFrame:
 
 
 def first_views(devices: DataFrame) -> DataFrame:
-    """Earliest first view per (device, registration state) over clean rows that have one; any country."""
+    """Earliest first view per device over clean rows that have one, any country, and the registration states of
+    these rows: a device can have signed on both with and without an account."""
     return (
         devices.filter((F.col("filter_tag") == 0) & F.col("first_view_ts").isNotNull())
-        .groupBy("device_id", (F.col("device_id") != F.col("account_id")).alias("registered"))
-        .agg(F.min("first_view_ts").alias("first_view"))
+        .groupBy("device_id")
+        .agg(F.min("first_view_ts").alias("first_view"),
+             F.bool_or(F.col("device_id") != F.col("account_id")).alias("registered"),
+             F.bool_or(F.col("device_id") == F.col("account_id")).alias("anonymous"))
     )
 
 
@@ -49,13 +52,11 @@ def engaged_devices(recent: DataFrame, devices: DataFrame, as_of: dt.datetime, m
         .withColumn("need_registered",
                     F.when(F.col("device_class") == "OTT", F.lit(False)).otherwise(F.lit(mobile_registered)))
     )
-    fv = first_views(devices)
-    joined = sess.join(
-        fv,
-        (sess["device_id"] == fv["device_id"]) & (sess["need_registered"] == fv["registered"]),
-    ).filter(F.col("start_ts") >= F.col("first_view") + F.make_dt_interval(days=F.lit(tenure_days)))
+    joined = sess.join(first_views(devices), "device_id").filter(
+        F.when(F.col("need_registered"), F.col("registered")).otherwise(F.col("anonymous"))
+        & (F.col("start_ts") >= F.col("first_view") + F.make_dt_interval(days=F.lit(tenure_days))))
     return (
-        joined.groupBy(sess["device_id"], "device_class")
+        joined.groupBy("device_id", "device_class")
         .agg(F.sum("manual_time").alias("manual_time"))
         .filter(F.col("manual_time") >= min_time)
     )
@@ -100,8 +101,12 @@ def phone_keys_anonymous(messaging_ids: DataFrame) -> DataFrame:
     )
 
 
-def colocated_pairs(graph: DataFrame, engaged: DataFrame, phone_keys: DataFrame, view_time: DataFrame) -> DataFrame:
-    """Every engaged phone key and engaged TV on a multi-platform graph IP, with the TV's viewing total."""
+def colocated_pairs(graph: DataFrame, engaged: DataFrame, phone_keys: DataFrame, view_time: DataFrame,
+                    mobile_registered: bool) -> DataFrame:
+    """Every engaged phone key and engaged anonymous TV on a multi-platform graph IP, with the TV's viewing total.
+
+    Devices engaged as TVs are anonymous; those engaged as phones are only if ``mobile_registered`` is false.
+    """
     ids = engaged.select("device_id").distinct()
     ips = multi_platform_ips(graph, engaged).select("ip")
     edges = graph.join(ids, "device_id", "left_semi").join(ips, "ip", "left_semi")
@@ -110,7 +115,8 @@ def colocated_pairs(graph: DataFrame, engaged: DataFrame, phone_keys: DataFrame,
         .join(phone_keys, "device_id")
         .select("ip", "mobile_key")
     )
-    tvs = edges.filter(F.col("platform") == "OTT").select(
+    anonymous = engaged.filter((F.col("device_class") == "OTT") | ~F.lit(mobile_registered)).select("device_id").distinct()
+    tvs = edges.filter(F.col("platform") == "OTT").join(anonymous, "device_id", "left_semi").select(
         "ip", F.col("device_id").alias("ott_device_id"), app_code("app").alias("ott_app"))
     pairs = phones.join(tvs, "ip").distinct()
     vt = view_time.withColumnRenamed("device_id", "ott_device_id")

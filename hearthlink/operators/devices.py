@@ -42,12 +42,20 @@ def clean_device_ids(devices: DataFrame, country: str | None = "US", registered:
 
 
 def canonical_devices(devices: DataFrame) -> DataFrame:
-    """One row per device: earliest first view, any flag wins, non-NULL attributes preferred."""
+    """One row per device: earliest first view, and any flag wins.
+
+    Account, app and country come from the most complete row (of equals, the largest values); only where it has NULL do
+    other rows fill in.
+    """
+    names = ("account_id", "app", "signup_country")
+    complete = sum(F.col(n).isNotNull().cast("int") for n in names)
+    best = F.max(F.struct(complete.alias("complete"), *names))
+    account, app, country = (F.coalesce(best[n], F.max(n)).alias(n) for n in names)
     return devices.groupBy("device_id").agg(
-        F.max("account_id").alias("account_id"),
-        F.max("app").alias("app"),
+        account,
+        app,
         F.max("filter_tag").alias("filter_tag"),
-        F.max("signup_country").alias("signup_country"),
+        country,
         F.min("first_view_ts").alias("first_view_ts"),
         F.count(F.lit(1)).alias("num_rows"),
     )

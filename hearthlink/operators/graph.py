@@ -52,13 +52,13 @@ def catalog_codes(app_catalog: DataFrame) -> DataFrame:
     )
 
 
-def edge_facts(impressions: DataFrame, app_catalog: DataFrame | None = None) -> DataFrame:
-    """One aggregate per (device, IP) over usable hits, repeats counted.
+def edge_facts(impressions: DataFrame, app_catalog: DataFrame | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """One aggregate per (device, IP), and per value of the ``by`` columns, over usable hits, repeats counted.
 
     Columns: ``hits``, ``last_ts`` and, with a catalogue, ``first_activity_ts``, ``last_activity_ts``,
     ``app``, ``platform`` over the hits whose code some catalogue app names, plus ``catalog_hits``.
     """
-    hits = usable_hits(impressions).select("device_id", "ip", "ts", "platform_code")
+    hits = usable_hits(impressions).select("device_id", "ip", "ts", "platform_code", *by)
     aggs = [F.count(F.lit(1)).alias("hits"), F.max("ts").alias("last_ts")]
     if app_catalog is not None:
         codes = broadcast_if_small(catalog_codes(app_catalog))
@@ -71,13 +71,13 @@ def edge_facts(impressions: DataFrame, app_catalog: DataFrame | None = None) ->
             F.max("cat_platform").alias("platform"),
             F.count(F.when(matched, F.lit(1))).alias("catalog_hits"),
         ]
-    return hits.groupBy(*EDGE_KEYS).agg(*aggs)
+    return hits.groupBy(*EDGE_KEYS, *by).agg(*aggs)
 
 
 def device_ip_activity(impressions: DataFrame, devices: DataFrame, app_catalog: DataFrame | None = None,
-                       country: str = "US") -> DataFrame:
+                       country: str = "US", by: tuple[str, ...] = ()) -> DataFrame:
     """Hit count and latest hit per (device, resolved IP) over all history, for clean devices of ``country``."""
-    facts = edge_facts(impressions, app_catalog)
+    facts = edge_facts(impressions, app_catalog, by)
     return facts.join(clean_device_ids(devices, country), "device_id", "left_semi")
 
 

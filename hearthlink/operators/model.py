@@ -120,7 +120,7 @@ def standardize(df: DataFrame, names: tuple[str, ...], stats: dict[str, tuple[fl
     for n in names:
         mean, std = stats[n]
         if mean is None or std is None or std == 0 or (isinstance(std, float) and math.isnan(std)):
-            cols.append(F.when(F.col(n).isNotNull(), F.lit(0.0)))
+            cols.append(F.lit(0.0))
         else:
             cols.append((F.col(n) - F.lit(float(mean))) / F.lit(float(std)))
     keep = [c for c in df.columns if c not in names]
@@ -136,8 +136,9 @@ def with_vectors(df: DataFrame) -> DataFrame:
         .withColumn("label_d", F.col("label").cast("double"))
 
 
-def forest(num_trees: int = 150, max_depth: int = 390, min_leaf: int = 2, features_per_split: int | str = 1,
+def forest(num_trees: int = 150, max_depth: int = 390, min_leaf: int = 3, features_per_split: int | str = 1,
            bootstrap: bool = True, impurity: str = "gini", seed: int = 0) -> RandomForestClassifier:
+    """A forest whose nodes split only with ``2 * min_leaf`` rows or more: six by default."""
     return RandomForestClassifier(
         featuresCol="fv", labelCol="label_d", numTrees=num_trees, maxDepth=min(max_depth, MAX_DEPTH),
         minInstancesPerNode=min_leaf, featureSubsetStrategy=str(features_per_split), bootstrap=bootstrap,
@@ -292,7 +293,7 @@ def forest_random_search(spark: SparkSession, train: DataFrame, folds: DataFrame
     maps = [{est.numTrees: d["num_trees"], est.maxDepth: d["max_depth"],
              est.featureSubsetStrategy: str(d["features_per_split"]),
              # A split needs min_split rows; each child then needs about half of them.
-             est.minInstancesPerNode: max(1, d["min_split"] // 2),
+             est.minInstancesPerNode: -(-d["min_split"] // 2),
              est.bootstrap: d["bootstrap"], est.impurity: d["impurity"]} for d in draws]
     means, stds = _search(train, folds, est, maps, "precisionByLabel", 1.0, parallelism)
     rows = [(d["draw"], d["num_trees"], d["max_depth"], d["features_per_split"], d["min_split"], d["bootstrap"],

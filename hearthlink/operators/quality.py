@@ -84,13 +84,17 @@ def survey_response_summary(responses: DataFrame) -> DataFrame:
     )
 
 
-def approx_ip_device_counts(impressions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct devices per resolved address (HyperLogLog++), for quick crowding checks."""
+def approx_ip_device_counts(impressions: DataFrame) -> DataFrame:
+    """Distinct devices per resolved address, for crowding checks.
+
+    Counted exactly: most addresses have a handful of devices, for which a sketch of fixed size costs more to shuffle
+    than the ids themselves.
+    """
     return (
         impressions.filter(address_present() & device_present())
         .select(resolved_ip().alias("ip"), "device_id")
         .filter(F.col("ip").isNotNull())
-        .groupBy("ip").agg(F.approx_count_distinct("device_id", rsd).alias("est_devices"))
+        .groupBy("ip").agg(F.count_distinct("device_id").alias("est_devices"))
     )
 
 

@@ -53,12 +53,13 @@ def build_candidate_snapshot_changes(spark: SparkSession, base: str, root: str,
                                      days_between: int = 30) -> DataFrame:
     """Store both candidate snapshots and their changes under ``root``; returns the stored changes.
 
-    Both snapshots share one stored graph, which no date changes.
+    Each snapshot sees only the hits and sessions before its own date.
     """
     current = Stages(spark, base, p, root=root + "/current")
     earlier = Stages(spark, base, dataclasses.replace(p, as_of=p.as_of - dt.timedelta(days=days_between)),
                      root=root + "/earlier")
-    earlier.adopt("graph", current.graph())
+    for snapshot in (current, earlier):
+        snapshot.t = snapshot.t.until(snapshot.p.as_of)
     changes = c.snapshot_changes(earlier.candidates(True), current.candidates(True))
     write_table(changes, root + "/changes", mode="overwrite")
     return read_stored(spark, root + "/changes")
@@ -99,8 +100,9 @@ BASE_OTT_SQL_LIST = ("('tvos','xbox360','xboxone','roku','for-samsung','samsung'
 COMMON_CTE = SPANS_CTE + f""",
 recent AS (SELECT * FROM sessions WHERE start_ts >= TIMESTAMP '2019-04-01'),
 fv AS (
-  SELECT device_id, device_id <> account_id AS registered, min(first_view_ts) AS first_view
-  FROM devices WHERE filter_tag = 0 AND first_view_ts IS NOT NULL GROUP BY 1, 2
+  SELECT device_id, bool_or(device_id <> account_id) AS registered, bool_or(device_id = account_id) AS anonymous,
+         min(first_view_ts) AS first_view
+  FROM devices WHERE filter_tag = 0 AND first_view_ts IS NOT NULL GROUP BY 1
 ),
 classified AS (
   SELECT device_id, start_ts, manual_time,
@@ -114,7 +116,8 @@ vt AS (SELECT device_id, sum(manual_time)::BIGINT AS view_time FROM recent WHERE
 def candidate_ctes(registered: bool) -> str:
     """CTEs engaged_X, multi_X, colocated_X and cand_X for X = r (registered) or a (anonymous)."""
     x = "r" if registered else "a"
-    reg = "true" if registered else "false"
+    state = "registered" if registered else "anonymous"
+    anonymous = "WHERE device_class = 'OTT'" if registered else ""
     keys = ("SELECT DISTINCT device_id, account_id AS mobile_key FROM devices "
             "WHERE filter_tag = 0 AND device_id <> account_id") if registered else (
             "SELECT DISTINCT account_id AS device_id, messaging_id AS mobile_key FROM messaging_ids "
@@ -123,7 +126,7 @@ def candidate_ctes(registered: bool) -> str:
 engaged_{x} AS (
   SELECT cl.device_id, cl.device_class, sum(cl.manual_time)::BIGINT AS manual_time
   FROM classified cl JOIN fv ON fv.device_id = cl.device_id
-   AND fv.registered = (CASE WHEN cl.device_class = 'OTT' THEN false ELSE {reg} END)
+   AND CASE WHEN cl.device_class = 'OTT' THEN fv.anonymous ELSE fv.{state} END
   WHERE cl.device_class IS NOT NULL AND cl.start_ts >= fv.first_view + INTERVAL 7 DAY
   GROUP BY 1, 2 HAVING sum(cl.manual_time) >= 300
 ),
@@ -137,7 +140,7 @@ pairs_{x} AS (
   SELECT DISTINCT m.ip, k.mobile_key, o.device_id AS ott_device_id, substr(o.app, strpos(o.app, '-') + 1) AS ott_app
   FROM graph m JOIN keys_{x} k ON k.device_id = m.device_id JOIN graph o ON o.ip = m.ip
   WHERE m.platform = 'Mobile' AND o.platform = 'OTT' AND m.ip IN (SELECT ip FROM multi_{x})
-    AND m.device_id IN (SELECT device_id FROM engaged_{x}) AND o.device_id IN (SELECT device_id FROM engaged_{x})
+    AND m.device_id IN (SELECT device_id FROM engaged_{x}) AND o.device_id IN (SELECT device_id FROM engaged_{x} {anonymous})
 ),
 colocated_{x} AS (SELECT p.*, vt.view_time FROM pairs_{x} p JOIN vt ON vt.device_id = p.ott_device_id),
 mx_{x} AS (SELECT ip, mobile_key, max(view_time) AS mv FROM colocated_{x} GROUP BY 1, 2),

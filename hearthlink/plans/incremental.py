@@ -10,7 +10,6 @@ from hearthlink.plans.graph import DEVICE_IP_ACTIVITY_SQL
 from hearthlink.sources.sinks import new_run_folder
 from hearthlink.sources.tables import inputs
 from hearthlink.streaming import jobs
-from hearthlink.streaming.merge import MergedTable
 
 
 def streaming_device_ip_activity(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
@@ -25,25 +24,21 @@ def streaming_ott_view_time(spark: SparkSession, base: str, p: Params = DEFAULTS
 
 
 def graph_daily_merge(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
-    """Merge the hit log into the stored activity month by month, newest first, then re-apply one month.
+    """Merge the hit log into the stored activity by day, apply its latest day once more, and rebuild the pruned graph.
 
-    Each merge folds only days not merged before; the final table equals the full rebuild.  The pruned
-    graph is then rebuilt from the merged table.
+    A production run passes the new days only; here the whole log is new.
     """
     t = inputs(spark, base)
     root = new_run_folder(spark, "graph_daily_merge")
-    table = MergedTable(spark, root + "/activity", jobs.ACTIVITY_KEYS, jobs.ACTIVITY_COMBINE,
-                        distribute_by=("device_id",))
-    month = F.date_format("ts", "yyyy-MM")
-    # One value per calendar month of the log: a short list whatever the volume.
-    months = sorted((r[0] for r in t.impressions.select(month).distinct().collect()), reverse=True)
-    for m in months:
-        jobs.merge_days(spark, t.impressions.filter(month == m), t.devices, table, batch_id=f"month={m}")
-    if months:
-        jobs.merge_days(spark, t.impressions.filter(month == months[-1]), t.devices, table,
-                        batch_id=f"replay:month={months[-1]}")
-    jobs.rebuild_pruned_graph(spark, table, root + "/pruned_edges", p.max_devices_per_ip, p.max_ip_rank)
-    return table.current().select("device_id", "ip", "hits", "last_ts")
+    jobs.merge_days(t.impressions, t.devices, root + "/activity")
+    latest = t.impressions.agg(F.max(F.to_date("ts"))).first()[0]
+    if latest is not None:
+        day = F.lit(latest).cast("timestamp_ntz")
+        jobs.merge_days(t.impressions.filter((F.col("ts") >= day) & (F.col("ts") < day + F.make_dt_interval(days=F.lit(1)))),
+                        t.devices, root + "/activity")
+    activity = jobs.merged_activity(spark, root + "/activity")
+    jobs.rebuild_pruned_graph(spark, activity, root + "/pruned_edges", p.max_devices_per_ip, p.max_ip_rank)
+    return activity
 
 
 STREAMING_DEVICE_IP_ACTIVITY_SQL = DEVICE_IP_ACTIVITY_SQL

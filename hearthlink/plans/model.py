@@ -229,8 +229,10 @@ def cross_device_match_scoring(spark: SparkSession, base: str, p: Params = DEFAU
     frame = s.store("current_features", lambda: mo.training_frame(
         feats.withColumn("label", F.lit(None).cast("int")), *_similarities(s, pairs), flip=False))
     scores = score_frame(spark, root, frame)
-    out = frame.select("ip", "mobile_device_id", "ott_device_id", "mobile_registered").distinct() \
-        .join(scores, ["ip", "mobile_device_id", "ott_device_id"])
+    # Pairs that lack a feature cannot be scored; they stay, with NULL outputs.
+    out = pairs.select("ip", "mobile_device_id", "ott_device_id", "mobile_registered").distinct() \
+        .join(scores.dropDuplicates(["ip", "mobile_device_id", "ott_device_id"]), ["ip", "mobile_device_id", "ott_device_id"],
+              "left")
     write_table(out, root + "/current_scores")
     return read_stored(spark, root + "/current_scores")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,20 +11,27 @@ from hearthlink.config import DEFAULTS, Params
 from hearthlink.functions.expressions import broadcast_if_small
 from hearthlink.operators import quality as q
 from hearthlink.sources.schemas import IMPRESSIONS
-from hearthlink.sources.sinks import new_run_folder, write_table
-from hearthlink.sources.tables import inputs
+from hearthlink.sources.sinks import list_folder, new_run_folder, write_table
+from hearthlink.sources.tables import conform, inputs
 
 
 def build_impressions_ingest(spark: SparkSession, base: str, root: str) -> DataFrame:
     """Load raw hits with the declared schema; store usable ones by event date and quarantine the rest.
 
-    Both outputs are partitioned by the date of ``ts`` and replace only the dates being loaded, so loading
-    the same files again leaves the stored tables unchanged.  Returns the stored usable hits.
+    Files loaded before are skipped; the others form a load of their own, named after them.  Both outputs are
+    partitioned by load and by the date of ``ts``, so late rows join the rows that earlier loads stored for their date, and
+    a load that stopped half-way replaces its own rows when it runs again.  Returns the stored usable hits.
     """
-    kept, quarantined = q.split_usable_hits(inputs(spark, base).impressions)
-    layout = {"partition_by": ("event_date",), "replace_partitions": True, "range_by": ("ts",)}
-    write_table(kept.withColumn("event_date", F.to_date("ts")), root + "/impressions", **layout)
-    write_table(quarantined.withColumn("event_date", F.to_date("ts")), root + "/quarantine", **layout)
+    ledger = root + "/files"
+    loaded = {r.file for r in spark.read.text(ledger).toDF("file").collect()} if list_folder(spark, ledger) else set()
+    files = sorted(set(inputs(spark, base).impressions.inputFiles()) - loaded)
+    if files:
+        load = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+        hits = conform(spark.read.parquet(*files), IMPRESSIONS, "impressions")
+        hits = hits.withColumns({"load": F.lit(load), "event_date": F.to_date("ts")})
+        for part, name in zip(q.split_usable_hits(hits), ("impressions", "quarantine")):
+            write_table(part, f"{root}/{name}", partition_by=("load", "event_date"), replace_partitions=True, range_by=("ts",))
+        spark.createDataFrame([(f,) for f in files], "file string").coalesce(1).write.mode("append").text(ledger)
     return spark.read.parquet(root + "/impressions").select(*IMPRESSIONS.fieldNames())
 
 

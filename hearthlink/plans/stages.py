@@ -43,11 +43,6 @@ class Stages:
             self._stored[name] = read_stored(self.spark, path)
         return self._stored[name]
 
-    def adopt(self, name: str, table: DataFrame) -> None:
-        """Use a table that another run over the same inputs has stored (e.g. the graph, which no date
-        parameter changes) instead of building it again."""
-        self._stored[name] = table
-
     def lazy(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build once per run but keep as a plan: for intermediates that feed a single stored stage."""
         if name not in self._stored:
@@ -86,7 +81,7 @@ class Stages:
         keys = c.phone_keys_registered(self.t.devices) if registered else c.phone_keys_anonymous(self.t.messaging_ids)
         return self.lazy(
             f"colocated_{'registered' if registered else 'anonymous'}",
-            lambda: c.colocated_pairs(self.graph(), self.engaged(registered), keys, self.view_time()),
+            lambda: c.colocated_pairs(self.graph(), self.engaged(registered), keys, self.view_time(), registered),
         )
 
     def candidates(self, registered: bool) -> DataFrame:

@@ -7,6 +7,7 @@ column fails at entry instead of silently turning into NULLs further down the pl
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,14 @@ class Inputs:
             return df
         raise AttributeError(name)
 
+    def until(self, at: dt.datetime) -> Inputs:
+        """The same inputs as they stood at ``at``: hits and sessions from then on are left out."""
+        known = Inputs(self.spark, self.base)
+        for name, time in (("impressions", "ts"), ("sessions", "start_ts")):
+            rows = getattr(self, name)
+            object.__setattr__(known, name, rows.filter(F.col(time) < F.lit(at).cast("timestamp_ntz")))
+        return known
+
 
 def inputs(spark: SparkSession, base: str) -> Inputs:
     return Inputs(spark, base)

@@ -17,22 +17,20 @@ from pyspark.sql import functions as F
 from hearthlink.functions.expressions import ts_lit
 from hearthlink.operators import graph as g
 from hearthlink.sources.schemas import IMPRESSIONS, SESSIONS
-from hearthlink.sources.sinks import read_stored, write_table
-from hearthlink.sources.tables import read_table
+from hearthlink.sources.sinks import list_folder, read_stored, write_table
+from hearthlink.sources.tables import read_table, table_path
 from hearthlink.streaming.merge import MergedTable
 
 ACTIVITY_KEYS = ("device_id", "ip")
 ACTIVITY_COMBINE = {"hits": "sum", "last_ts": "max"}
 
 
-def stream_files(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one input (``<name>.parquet``, or part files inside that folder)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(folder)
-    )
+def stream_files(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 1000) -> DataFrame:
+    """Stream the Parquet files of one input: ``<name>.parquet``, or the part files inside a folder of that name."""
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if list_folder(spark, table_path(folder, name)):
+        return stream.parquet(table_path(folder, name))
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _run(stream: DataFrame, checkpoint: str, process) -> None:
@@ -81,26 +79,24 @@ def stream_ott_view_time(spark: SparkSession, base: str, store: str, since: dt.d
 
 # Daily merge ------------------------------------------------------------------------------------------------
 
-def merge_days(spark: SparkSession, impressions: DataFrame, devices: DataFrame, table: MergedTable,
-               batch_id: str) -> bool:
-    """Fold the hits of days not merged before into the stored activity, and record those days.
+def merge_days(impressions: DataFrame, devices: DataFrame, path: str) -> None:
+    """Store the activity of every calendar day in ``impressions``, one partition a day.
 
-    Days already recorded are filtered out first, so re-applying a day changes nothing.
+    A day's partition is replaced as a whole, so days can come in any order and a day applied again changes nothing.
+    The partitions also record which days are merged.  ``impressions`` has to hold all hits of its days.
     """
-    days_path = table.extra_path("days")
-    hits = impressions.withColumn("_day", F.to_date("ts"))
-    if days_path is not None:
-        merged_days = read_stored(spark, days_path)
-        # One row per calendar day: small for any log.
-        hits = hits.join(F.broadcast(merged_days), "_day", "left_anti")
-    new_days = hits.select("_day").distinct()
-    all_days = new_days if days_path is None else read_stored(spark, days_path).unionByName(new_days).distinct()
-    delta = g.device_ip_activity(hits.drop("_day"), devices).select("device_id", "ip", "hits", "last_ts")
-    return table.merge(batch_id, delta, extras={"days": all_days})
-
-
-def rebuild_pruned_graph(spark: SparkSession, table: MergedTable, out: str, max_devices: int = 5,
+    daily = g.device_ip_activity(impressions.withColumn("day", F.to_date("ts")), devices, by=("day",))
+    write_table(daily.select("day", "device_id", "ip", "hits", "last_ts"), path, partition_by=("day",),
+                range_by=("day", "device_id"), replace_partitions=True)
+
+
+def merged_activity(spark: SparkSession, path: str) -> DataFrame:
+    """Hits and latest hit per (device, ip) over all merged days."""
+    return read_stored(spark, path).groupBy(*ACTIVITY_KEYS).agg(F.sum("hits").alias("hits"), F.max("last_ts").alias("last_ts"))
+
+
+def rebuild_pruned_graph(spark: SparkSession, activity: DataFrame, out: str, max_devices: int = 5,
                          max_rank: int = 10) -> DataFrame:
     """Prune the merged activity (ranks and crowding cap on the unpruned edges) and store the edges."""
-    write_table(g.prune_edges(table.current(), max_devices, max_rank), out, distribute_by=("device_id",))
+    write_table(g.prune_edges(activity, max_devices, max_rank), out, distribute_by=("device_id",))
     return read_stored(spark, out)

@@ -1,75 +1,69 @@
-"""A stored aggregate table that is kept current by merging batches of partial aggregates.
+"""A stored aggregate table that is kept current by appending partial aggregates.
 
-Counts and maxima are associative, so a batch's partial aggregate can be folded into the stored totals in
-any order.  Each merge writes a new version folder and then a small commit file naming it; readers always
-read the newest committed version, so a merge interrupted half-way is invisible and simply re-run.  A merge
-carries a batch id (a stream's micro-batch id, or a day), and an id that is already committed is skipped, so
-replaying a batch after a failure never counts it twice.
+Counts and maxima are associative, so a batch's partial aggregate can be combined with the others whenever the table
+is read.  A merge writes only its own part and then a small commit file that lists all parts.  A merge that stops
+half-way is invisible and simply re-run.  It carries a batch id (such as a stream's micro-batch id), and an id that is
+already committed is skipped, so replaying a batch after a failure never counts it twice.
 
-Every merge rewrites the table: the cost per batch is proportional to the table, not to the whole history
-of the log.
+The cost of a merge follows its batch.  Every ``compact_after`` parts are folded into one, which keeps reads cheap.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlink.sources.sinks import load_text, path_exists, save_text, write_table
+from hearthlink.sources.sinks import list_folder, load_text, save_text, write_table
 
 COMBINERS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
 class MergedTable:
     def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...], combine: dict[str, str],
-                 distribute_by: tuple[str, ...] | None = None):
+                 distribute_by: tuple[str, ...] | None = None, compact_after: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
         self.combine = combine
         self.distribute_by = distribute_by or keys
+        self.compact_after = compact_after
 
-    # Commit log --------------------------------------------------------------------------------------
     def _head(self) -> dict:
-        text = load_text(self.spark, self.root + "/_HEAD.json")
-        return json.loads(text) if text else {"version": 0, "path": None, "batches": []}
+        """The newest complete commit.  Each has a file of its own, so one cut short leaves the last one valid."""
+        for name in sorted(list_folder(self.spark, self.root + "/commits"), reverse=True):
+            try:
+                return json.loads(load_text(self.spark, f"{self.root}/commits/{name}") or "")
+            except json.JSONDecodeError:
+                continue
+        return {"version": 0, "parts": [], "batches": []}
 
     def committed(self, batch_id: str) -> bool:
         return str(batch_id) in self._head()["batches"]
 
-    def current(self) -> DataFrame | None:
-        head = self._head()
-        return self.spark.read.parquet(head["path"]) if head["path"] else None
-
-    def extra_path(self, name: str) -> str | None:
-        head = self._head()
-        return f"{head['path']}_{name}" if head["path"] else None
-
-    # Merge -------------------------------------------------------------------------------------------
-    def fold(self, delta: DataFrame) -> DataFrame:
-        """Union the stored totals with a partial aggregate and re-aggregate per key."""
-        current = self.current()
-        rows = delta if current is None else current.unionByName(delta)
+    def fold(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*[COMBINERS[how](c).alias(c) for c, how in self.combine.items()])
 
-    def merge(self, batch_id: str, delta: DataFrame, extras: dict[str, DataFrame] | None = None) -> bool:
-        """Fold ``delta`` in under ``batch_id``; returns False when that batch was already committed.
+    def current(self) -> DataFrame | None:
+        parts = self._head()["parts"]
+        return self.fold(self.spark.read.parquet(*parts)) if parts else None
 
-        ``extras`` are small companion tables (e.g. the set of merged days) stored with the version.
-        """
+    def merge(self, batch_id: str, delta: DataFrame) -> bool:
+        """Add ``delta`` under ``batch_id``; returns False when that batch was already committed."""
         head = self._head()
         if str(batch_id) in head["batches"]:
             return False
+        parts = [*head["parts"], self._write(delta)]
+        if len(parts) > self.compact_after:
+            parts = [self._write(self.fold(self.spark.read.parquet(*parts)))]
         version = head["version"] + 1
-        path = f"{self.root}/v{version:08d}"
-        if path_exists(self.spark, path):
-            # Left by a merge that stopped before committing: use a fresh name rather than touching it.
-            path = f"{path}_{len(head['batches'])}_{abs(hash(str(batch_id))) % 10**8}"
-        write_table(self.fold(delta), path, distribute_by=self.distribute_by)
-        for name, df in (extras or {}).items():
-            write_table(df, f"{path}_{name}")
-        head = {"version": version, "path": path, "batches": head["batches"] + [str(batch_id)]}
-        save_text(self.spark, self.root + "/_HEAD.json", json.dumps(head))
+        save_text(self.spark, f"{self.root}/commits/{version:010d}-{uuid.uuid4().hex}.json",
+                  json.dumps({"version": version, "parts": parts, "batches": [*head["batches"], str(batch_id)]}))
         return True
+
+    def _write(self, df: DataFrame) -> str:
+        path = f"{self.root}/parts/{uuid.uuid4().hex}"
+        write_table(df, path, distribute_by=self.distribute_by)
+        return path

@@ -8,6 +8,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from hearthlink.operators import candidates as cd
+from hearthlink.operators import devices as dv
 from hearthlink.operators import features as ft
 from hearthlink.operators import graph as g
 from hearthlink.operators import labels as lb
@@ -183,3 +185,33 @@ def test_missing_columns_fail_at_entry(spark):
     df = spark.createDataFrame([("d",)], "device_id string")
     with pytest.raises(MissingColumnsError):
         conform(df, IMPRESSIONS, "impressions")
+
+
+def test_first_view_covers_both_registration_states(spark):
+    # Signed on without an account first, then with one: the first week counts from the earlier view.
+    devices = spark.createDataFrame([("p", "p", "app-iphone", 0, "US", at(0)), ("p", "acc", "app-iphone", 0, "US", at(20 * 86400)),
+                                     ("tv", "tv", "app-roku", 0, "US", at(0)), ("tv2", "acc", "app-roku", 0, "US", at(0))], DEVICES)
+    sessions = spark.createDataFrame(
+        [{"device_id": d, "app": app, "start_ts": at(10 * 86400), "manual_time": 400} for d, app in
+         (("p", "app-iphone"), ("tv", "app-roku"), ("tv2", "app-roku"))], SESSIONS)
+    for registered in (True, False):
+        got = cd.engaged_devices(sessions, devices, at(30 * 86400), registered).collect()
+        assert {tuple(r) for r in got} == {("p", "Mobile", 400), ("tv", "OTT", 400)}
+
+
+def test_registered_phone_on_a_tv_edge_is_no_tv(spark):
+    graph = spark.createDataFrame([("i", "phone", "Mobile", "app-iphone"), ("i", "odd", "OTT", "app-roku"), ("i", "tv", "OTT", "app-roku")],
+                                  "ip string, device_id string, platform string, app string")
+    engaged = spark.createDataFrame([("phone", "Mobile"), ("odd", "Mobile"), ("tv", "OTT")], "device_id string, device_class string")
+    keys = spark.createDataFrame([("phone", "a1"), ("odd", "a2")], "device_id string, mobile_key string")
+    times = spark.createDataFrame([("odd", 9), ("tv", 5)], "device_id string, view_time bigint")
+    got = cd.colocated_pairs(graph, engaged, keys, times, mobile_registered=True).collect()
+    assert [tuple(r) for r in got] == [("i", "a1", "tv", "roku", 5)]
+
+
+def test_attributes_of_a_device_come_from_one_row(spark):
+    rows = [("d", "a", "app-z", 0, None, at(5)), ("d", "b", "app-b", 1, "US", at(9)), ("e", None, "app-a", 0, None, None),
+            ("e", "x", None, 0, None, None)]
+    devices = spark.createDataFrame(rows, "device_id string, account_id string, app string, filter_tag int, signup_country string, first_view_ts timestamp_ntz")
+    got = {r.device_id: tuple(r)[1:] for r in dv.canonical_devices(devices).collect()}
+    assert got == {"d": ("b", "app-b", 1, "US", at(5), 2), "e": ("x", "app-a", 0, None, None, 2)}

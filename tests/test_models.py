@@ -48,3 +48,20 @@ def test_histogram_puts_the_maximum_in_the_last_bin(spark):
     by = {(r.label, r.bin): r["count"] for r in h}
     assert by[(1, 99)] == 1 and by[(1, 0)] == 1 and sum(v for (lab, _), v in by.items() if lab == 1) == 11
     assert by[(0, 0)] == 2 and len([k for k in by if k[0] == 0]) == 100
+
+
+def test_no_node_under_six_rows_splits(spark):
+    std = mo.standardize(_planted(spark, 60), mo.SURVEY_FEATURES, {n: (0.0, 1.0) for n in mo.SURVEY_FEATURES})
+    model = mo.forest(num_trees=20).fit(mo.with_vectors(std))
+    for tree in model._call_java("trees"):
+        nodes = [tree.rootNode()]
+        while nodes:
+            node = nodes.pop()
+            if node.subtreeDepth():
+                assert node.impurityStats().count() >= 6
+                nodes += [node.leftChild(), node.rightChild()]
+
+
+def test_missing_value_of_a_constant_feature_scores_zero(spark):
+    df = spark.createDataFrame([(1.0,), (None,)], "x double")
+    assert [r.features for r in mo.standardize(df, ("x",), {"x": (1.0, 0.0)}).collect()] == [[0.0], [0.0]]

@@ -2,8 +2,9 @@
 
 import dataclasses
 import datetime as dt
+import os
 
-from compare import data_dir
+from compare import TABLES, data_dir
 from hearthlink.config import DEFAULTS
 from hearthlink.operators import candidates as c
 from hearthlink.plans import candidates as plan
@@ -22,13 +23,25 @@ def test_changes_on_hand_made_snapshots(spark):
                    ("1.1.1.1", "a4", None, "tv4", "new")}
 
 
-def test_job_equals_difference_of_two_snapshots(spark):
+def test_job_equals_difference_of_two_snapshots(spark, tmp_path):
     # The smallest scale has no change between the two dates; the next one has some.
     base = data_dir("sf0.01")
     got = {tuple(r) for r in plan.candidate_snapshot_changes(spark, base, DEFAULTS, days_between=30).collect()}
-    earlier_p = dataclasses.replace(DEFAULTS, as_of=DEFAULTS.as_of - dt.timedelta(days=30))
-    before = {(r.ip, r.account_id): r.ott_device_id for r in plan.candidates_registered(spark, base, earlier_p).collect()}
-    now = {(r.ip, r.account_id): r.ott_device_id for r in plan.candidates_registered(spark, base, DEFAULTS).collect()}
+
+    def snapshot(as_of):
+        """Candidates from a copy of the tables that ends at the snapshot's date."""
+        folder = tmp_path / as_of.strftime("%Y%m%d")
+        folder.mkdir()
+        for name in TABLES:
+            os.symlink(f"{base}/{name}.parquet", folder / f"{name}.parquet")
+        for name, time in (("impressions", "ts"), ("sessions", "start_ts")):
+            (folder / f"{name}.parquet").unlink()
+            spark.read.parquet(f"{base}/{name}.parquet").where(f"{time} < TIMESTAMP_NTZ '{as_of}'").write.parquet(
+                f"{folder}/{name}.parquet")
+        found = plan.candidates_registered(spark, str(folder), dataclasses.replace(DEFAULTS, as_of=as_of)).collect()
+        return {(r.ip, r.account_id): r.ott_device_id for r in found}
+
+    before, now = snapshot(DEFAULTS.as_of - dt.timedelta(days=30)), snapshot(DEFAULTS.as_of)
     want = set()
     for key in before.keys() | now.keys():
         e, n = before.get(key), now.get(key)
