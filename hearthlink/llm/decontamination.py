@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthlink.llm.storage import share_package
 from hearthlink.llm.words import chunks, runs, split_words
 
 _LOW = np.uint64((1 << 20) - 1)
@@ -121,6 +122,7 @@ def find_passages(docs: DataFrame, items: DataFrame, error_share: float = 0.15,
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     items = items.where("text is not null").distinct()
     blocks = -(-items.count() // block)
+    share_package(docs.sparkSession)
     found = [F.array().cast(HIT)]
     for i in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).collect()

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearthlink.llm.storage import share_package
 from hearthlink.llm.words import chunks, mix, text_bytes
 
 SIZES = (1, 2, 3)  # lengths of the n-grams, in bytes of folded UTF-8 text
@@ -130,6 +131,7 @@ def predict_language(docs: DataFrame, learn_from: Column, per_language: int = 40
                              per_language).toPandas().sort_values(["lang", "text"])
     if sample.empty:
         return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
+    share_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(fit_languages(pa.array(sample["text"]), sample["lang"].tolist()))
 
     @F.arrow_udf("struct<lang: string, score: double>")
