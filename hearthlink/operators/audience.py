@@ -108,3 +108,20 @@ def platform_leaks(impressions: DataFrame, mix: DataFrame, start: dt.datetime, e
         per_ip.join(mobile_only_ips(mix), "ip", "left_semi")
         .groupBy("platform_code").agg(F.sum("n").cast("bigint").alias("num_events"))
     )
+
+
+def cohort_tv_uptake(audience: DataFrame, devices: DataFrame, sessions: DataFrame, since: dt.datetime, country: str = "US",
+                     taxonomy: Taxonomy = BASE_TAXONOMY) -> DataFrame:
+    """Per cohort: accounts, those that watched on one of their TVs after ``since``, and their share."""
+    tvs = (
+        devices.filter((F.col("filter_tag") == 0) & (F.col("device_id") != F.col("account_id"))
+                       & (F.col("signup_country") == country) & (classify(app_code("app"), taxonomy) == "OTT"))
+        .select("account_id", "device_id")
+    )
+    watched = sessions.filter((F.col("view_time") > 0) & (F.col("start_ts") > ts_lit(since))).select("device_id")
+    took = tvs.join(watched, "device_id", "left_semi").select("account_id").distinct().withColumn("took", F.lit(1))
+    return (
+        audience.select("account_id", "cohort").distinct().join(took, "account_id", "left").groupBy("cohort")
+        .agg(F.count(F.lit(1)).alias("accounts"), F.count("took").alias("tv_accounts"))
+        .withColumn("tv_share", F.col("tv_accounts") / F.col("accounts"))
+    )

@@ -12,6 +12,8 @@ IP holds at most ``max_devices`` edges.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from hearthlink.functions.expressions import (
     device_present,
     epoch_seconds,
     resolved_ip,
+    ts_lit,
 )
 from hearthlink.operators.devices import clean_device_ids
 from hearthlink.operators.ordered import position
@@ -190,3 +193,26 @@ def household_stats(graph: DataFrame) -> DataFrame:
         (F.avg("_spread") / 3600.0).alias("avg_spread_hours"),
         (F.max("_spread") / 3600.0).alias("max_spread_hours"),
     )
+
+
+def top_addresses(activity: DataFrame) -> DataFrame:
+    """Each device's best address by hits, then latest hit; ties give several rows."""
+    best = activity.groupBy("device_id").agg(F.max(F.struct("hits", "last_ts")).alias("best"))
+    return activity.join(best, "device_id").where(F.struct("hits", "last_ts") == F.col("best")).drop("best")
+
+
+def primary_address_moves(impressions: DataFrame, devices: DataFrame, earlier: dt.datetime, later: dt.datetime,
+                          country: str = "US") -> DataFrame:
+    """Devices that have top addresses before both dates and none in common.
+
+    Of tied addresses the smallest is reported.  The log is read once: hits are counted per side of the earlier date and
+    added up for the later one.
+    """
+    hits = impressions.filter(F.col("ts") < ts_lit(later)).withColumn("early", F.col("ts") < ts_lit(earlier))
+    sides = device_ip_activity(hits, devices, country=country, by=("early",))
+    total = sides.groupBy(*EDGE_KEYS).agg(F.sum("hits").alias("hits"), F.max("last_ts").alias("last_ts"))
+    old, new = top_addresses(sides.filter("early").drop("early")), top_addresses(total)
+    stayed = old.join(new, list(EDGE_KEYS), "left_semi").select("device_id")
+    chosen = lambda top, name: top.groupBy("device_id").agg(F.min("ip").alias(f"{name}_ip"), F.max("hits").alias(f"{name}_hits"))
+    return (chosen(old, "old").join(chosen(new, "new"), "device_id").join(stayed, "device_id", "left_anti")
+            .select("device_id", "old_ip", "new_ip", "old_hits", "new_hits"))

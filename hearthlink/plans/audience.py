@@ -23,7 +23,10 @@ def _classes(t: Inputs, p: Params) -> DataFrame:
 
 def audience_frame(t: Inputs, p: Params) -> DataFrame:
     active, platforms = _accounts(t, p)
-    classes = _classes(t, p)
+    # Read twice below; storing the distinct rows saves a scan of the hit log.
+    path = new_run_folder(t.spark, "ip_device_classes")
+    write_table(_classes(t, p), path)
+    classes = read_stored(t.spark, path)
     ip_devices = au.mobile_only_ip_devices(classes, au.ip_platform_mix(classes))
     return au.mobile_only_audience(au.mobile_only_accounts(active, platforms), ip_devices, p.cohort_seed)
 
@@ -79,6 +82,12 @@ def cohort_sizes(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFr
     return au.cohort_sizes(audience_frame(inputs(spark, base), p))
 
 
+def cohort_tv_uptake(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
+    """Whole job: result of the phone-only audience experiment, by viewing on TVs after the audience window."""
+    t = inputs(spark, base)
+    return au.cohort_tv_uptake(audience_frame(t, p), t.devices, t.sessions, p.audience_window.end, p.country)
+
+
 # ---------------------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -133,3 +142,11 @@ PLATFORM_LEAKS_SQL = "WITH" + AUDIENCE_CTE + f"""
 SELECT platform_code, count(*)::BIGINT AS num_events FROM impressions
 WHERE {_WINDOW} AND {_GUARD} AND platform_code IN {_OTT} AND ({_IP}) IN (SELECT ip FROM mo_ips)
 GROUP BY 1"""
+COHORT_TV_UPTAKE_SQL = "WITH" + AUDIENCE_CTE + """,
+took AS (
+  SELECT DISTINCT d.account_id FROM aud_devs d JOIN sessions s ON s.device_id = d.device_id
+  WHERE d.platform = 'OTT' AND s.view_time > 0 AND s.start_ts > TIMESTAMP '2019-10-08'
+)
+SELECT a.cohort, count(*)::BIGINT AS accounts, count(t.account_id)::BIGINT AS tv_accounts,
+       count(t.account_id) / count(*) AS tv_share
+FROM audience a LEFT JOIN took t ON t.account_id = a.account_id GROUP BY 1"""

@@ -7,6 +7,8 @@ compare the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,6 +116,12 @@ def device_ip_graph(spark: SparkSession, base: str, p: Params = DEFAULTS) -> Dat
     return read_stored(spark, out)
 
 
+def primary_address_moves(spark: SparkSession, base: str, p: Params = DEFAULTS, days_between: int = 90) -> DataFrame:
+    """Devices whose most used address changed in the ``days_between`` days before ``as_of``: homes that may have moved."""
+    t = inputs(spark, base)
+    return g.primary_address_moves(t.impressions, t.devices, p.as_of - dt.timedelta(days=days_between), p.as_of, p.country)
+
+
 # ---------------------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB), written from the definitions rather than from the Spark plan: the catalogue span
 # is a second pass over the hits joined to the pruned edges, and the cap uses count(DISTINCT ...).
@@ -220,3 +228,18 @@ per_ip AS (
 SELECT num_devices, count(*) AS num_ips, sum(CASE WHEN platforms > 1 THEN 1 ELSE 0 END)::BIGINT AS multi_platform_ips,
        avg(spread) / 3600.0 AS avg_spread_hours, max(spread) / 3600.0 AS max_spread_hours
 FROM per_ip GROUP BY num_devices"""
+
+
+def _top_sql(name: str, before: str) -> str:
+    return f""",
+{name}_n AS (
+  SELECT device_id, ip, count(*)::BIGINT AS hits, max(ts) AS last_ts FROM hits
+  WHERE ip IS NOT NULL AND ts < TIMESTAMP '{before}' AND device_id IN (SELECT device_id FROM us_devices) GROUP BY 1, 2
+),
+{name}_top AS (SELECT * FROM {name}_n QUALIFY rank() OVER (PARTITION BY device_id ORDER BY hits DESC, last_ts DESC) = 1),
+{name} AS (SELECT device_id, min(ip) AS {name}_ip, max(hits) AS {name}_hits, list(ip) AS {name}_ips FROM {name}_top GROUP BY 1)"""
+
+
+PRIMARY_ADDRESS_MOVES_SQL = "WITH" + HITS_CTE + _top_sql("old", "2019-07-11") + _top_sql("new", "2019-10-09") + """
+SELECT device_id, old_ip, new_ip, old_hits, new_hits FROM old JOIN new USING (device_id)
+WHERE NOT list_has_any(old_ips, new_ips)"""

@@ -17,7 +17,7 @@ RAW_LOG_JOBS = {"resolved_ips", "platform_classes", "eligible_devices", "repeate
                 "edge_spans", "ip_arrival_order", "household_graph_stats", "impressions_quality_report", "sessions_quality_report",
                 "survey_response_summary", "active_account_devices", "ip_platform_mix", "new_mobile_viewers",
                 "retention_flag", "returning_ott_devices", "last_touch_pairs", "monthly_migration",
-                "streaming_ott_view_time", "engaged_devices"}
+                "streaming_ott_view_time", "engaged_devices", "primary_address_moves"}
 
 
 def _cases():
