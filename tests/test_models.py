@@ -3,7 +3,10 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from compare import data_dir
 from hearthlink.operators import model as mo
+from hearthlink.plans import model as plan
+from hearthlink.plans.stages import Stages
 
 
 def _planted(spark, n=600, seed=3):
@@ -65,3 +68,13 @@ def test_no_node_under_six_rows_splits(spark):
 def test_missing_value_of_a_constant_feature_scores_zero(spark):
     df = spark.createDataFrame([(1.0,), (None,)], "x double")
     assert [r.features for r in mo.standardize(df, ("x",), {"x": (1.0, 0.0)}).collect()] == [[0.0], [0.0]]
+
+
+def test_every_current_pair_is_scored_or_kept(spark):
+    base = data_dir("sf0.01")
+    keys = ["ip", "mobile_device_id", "ott_device_id"]
+    scored = plan.cross_device_match_scoring(spark, base).cache()
+    pairs = plan.current_pairs(Stages(spark, base)).select(*keys).distinct()
+    assert {tuple(r) for r in scored.select(*keys).collect()} == {tuple(r) for r in pairs.collect()}
+    assert scored.count() >= pairs.count()
+    assert scored.filter("probability between 0 and 1").count() > 0
