@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -117,7 +118,13 @@ def write_shards(spark: SparkSession, docs: DataFrame, key: int = 1, length: int
     def slot(part: pa.Array, at: pa.Array) -> pa.Array:
         return pa.array(permuted(offsets[part.to_numpy()] + at.to_numpy(), int(offsets[-1]), key))
 
+    @F.arrow_udf("binary")
+    def packed(ids: pa.Array) -> pa.Array:
+        packer = zstandard.ZstdCompressor()
+        return pa.array([packer.compress(x.as_buffer()) for x in ids], pa.binary())
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         files, root = fs.FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
         shard, out, name = None, None, ""
@@ -130,7 +137,7 @@ def write_shards(spark: SparkSession, docs: DataFrame, key: int = 1, length: int
                             out.close()
                         shard, name = own, f"{own:08d}-{uuid.uuid4().hex}.bin"
                         out = files.open_output_stream(f"{root}/{name}", compression=None)
-                    raw = ids.as_buffer()
+                    raw = unpack(ids.as_buffer())
                     out.write(raw)
                     paths.append(f"{folder}/{name}")
                     sums.append(zlib.crc32(raw))
@@ -142,7 +149,8 @@ def write_shards(spark: SparkSession, docs: DataFrame, key: int = 1, length: int
                 out.close()
 
     kind = found.schema["doc_ids"].dataType.simpleString()
-    ordered = (found.withColumn("slot", slot("part", "at"))
+    # Each sequence is compressed for the shuffle, which Spark's own codec does less well.
+    ordered = (found.withColumns({"slot": slot("part", "at"), "ids": packed("ids")})
                .withColumn("shard", F.floor(F.col("slot") / shard_sequences))
                .repartitionByRange("shard").sortWithinPartitions("slot").select("slot", "shard", "tokens", "doc_ids", "ids"))
     return store(ordered.mapInArrow(write, f"slot long, shard long, tokens long, doc_ids {kind}, path string, ids_crc32 long"),
