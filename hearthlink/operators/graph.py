@@ -168,10 +168,11 @@ def arrival_order(spans: DataFrame) -> DataFrame:
 GRAPH_COLUMNS = ("ip", "device_id", "first_activity_ts", "last_activity_ts", "app", "platform", "arrival_order")
 
 
-def device_ip_graph(impressions: DataFrame, devices: DataFrame, app_catalog: DataFrame,
-                    country: str = "US", max_devices: int = 5, max_rank: int = 10) -> DataFrame:
-    """The pruned graph of household addresses: one row per (ip, device_id) edge."""
-    activity = device_ip_activity(impressions, devices, app_catalog, country)
+def device_ip_graph(activity: DataFrame, max_devices: int = 5, max_rank: int = 10) -> DataFrame:
+    """The pruned graph of household addresses: one row per (ip, device_id) edge.
+
+    ``activity`` (with catalogue columns) is read twice, so callers store it first.
+    """
     spans = edge_spans(prune_edges(activity, max_devices, max_rank))
     return arrival_order(spans).select(*GRAPH_COLUMNS)
 

@@ -87,9 +87,10 @@ def ip_arrival_order(spark: SparkSession, base: str, p: Params = DEFAULTS) -> Da
 
 
 def graph_frame(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
-    """The graph as a lazy plan (not stored)."""
-    t = inputs(spark, base)
-    return g.device_ip_graph(t.impressions, t.devices, t.app_catalog, p.country, p.max_devices_per_ip, p.max_ip_rank)
+    """The graph as a plan over the stored activity, which takes one scan of the hit log."""
+    path = new_run_folder(spark, "device_ip_activity")
+    write_table(_activity(spark, base, p, catalog=True), path)
+    return g.device_ip_graph(read_stored(spark, path), p.max_devices_per_ip, p.max_ip_rank)
 
 
 def household_graph_stats(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:

@@ -55,10 +55,10 @@ class Stages:
     # Graph ---------------------------------------------------------------------------------------------
     def graph(self) -> DataFrame:
         p, t = self.p, self.t
+        activity = lambda: g.device_ip_activity(t.impressions, t.devices, t.app_catalog, p.country)
         return self.store(
             "graph",
-            lambda: g.device_ip_graph(t.impressions, t.devices, t.app_catalog, p.country, p.max_devices_per_ip,
-                                      p.max_ip_rank),
+            lambda: g.device_ip_graph(self.store("activity", activity), p.max_devices_per_ip, p.max_ip_rank),
             distribute_by=("device_id",), sort_by=("ip", "device_id"),
         )
 

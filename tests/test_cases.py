@@ -72,7 +72,7 @@ def test_rank_ties_keep_more_than_ten(spark):
 def test_uncatalogued_edge_counts_toward_cap_but_vanishes(spark):
     catalog = spark.createDataFrame([("app-roku", "OTT")], "app string, platform string")
     rows = [("a", at(1), "10.0.0.1", None, "opera"), ("b", at(1), "10.0.0.1", None, "roku")]
-    graph = g.device_ip_graph(hits(spark, rows), us_devices(spark, "ab"), catalog)
+    graph = g.device_ip_graph(g.device_ip_activity(hits(spark, rows), us_devices(spark, "ab"), catalog))
     assert {r.device_id for r in graph.collect()} == {"b"}
 
 
