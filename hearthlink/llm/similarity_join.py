@@ -6,8 +6,9 @@ between different texts count, yet no group is expanded into all its pairs:
 1. Every shingle is counted over all texts in a table of fixed size, which orders shingles rare first.  The
    order only has to be the same everywhere for the result to be exact; the counts make it selective.
 2. Texts with equal sets collapse to one set.
-3. Two sets that reach the threshold share a shingle in their prefixes (the rarest ones).  Prefix shingles
-   that no other set has cannot match, which sharpens the length and positional filters.
+3. Two sets that reach the threshold share a shingle in their prefixes (the rarest ones).  Of the two, the set
+   whose prefix ends first can match only those of its prefix shingles that other prefixes hold too, which
+   sharpens the length and positional filters.
 4. In each shingle's posting list the members are first compared with one hub, the best connected set.  That
    links the bulk of a group of near copies with as many comparisons as it has members.
 5. What the hubs left apart is compared pair by pair: every pair of posting-list members in different groups
@@ -176,18 +177,19 @@ def similar_documents(spark: SparkSession, docs: DataFrame, size: int = 5, perce
                  .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix")),
                  "sets")
 
-    postings = sets.select("set_id", "n", F.size("prefix").alias("p"), F.posexplode("prefix").alias("pos", "item"))
+    postings = sets.select("set_id", "n", F.size("prefix").alias("p"), F.element_at("prefix", -1).alias("last"),
+                           F.posexplode("prefix").alias("pos", "item"))
     common = postings.groupBy("item").agg(F.count("*").alias("k")).where("k > 1").select("item")
     # One row per set with its shared prefix shingles (as many as its own prefix holds at most).  `reach` is the
-    # largest overlap the set can have with any other, since its unshared prefix shingles match nothing.
-    own = (postings.join(common, "item").groupBy("set_id", "n", "p")
+    # largest overlap the set can have with any whose prefix ends (at shingle `last`) no earlier: what such a set has of
+    # this prefix, its own prefix holds.  One whose prefix ends earlier can hold more of it, behind its prefix.
+    own = (postings.join(common, "item").groupBy("set_id", "n", "p", "last")
            .agg(F.sort_array(F.collect_list(F.struct("pos", "item"))).alias("shared"))
            .withColumn("degree", F.size("shared"))
-           .withColumn("reach", F.col("n") - F.col("p") + F.col("degree"))
-           .where(F.col("reach") * 100 >= F.col("n") * percent))
-    lists = store(own.select("set_id", "n", "reach", "degree", F.slice("shared.item", 1, _HEAD).alias("head"),
+           .withColumn("reach", F.col("n") - F.col("p") + F.col("degree")))
+    lists = store(own.select("set_id", "n", "last", "reach", "degree", F.slice("shared.item", 1, _HEAD).alias("head"),
                              F.posexplode("shared").alias("before", "at"))
-                  .select("set_id", "n", "reach", "degree", "before", "at.pos", "at.item",
+                  .select("set_id", "n", "last", "reach", "degree", "before", "at.pos", "at.item",
                           F.expr(f"slice(head, 1, least(before, {_HEAD}))").alias("earlier")), "lists")
 
     def may_link(a: str, b: str, shared_before: Column) -> Column:
@@ -195,11 +197,12 @@ def similar_documents(spark: SparkSession, docs: DataFrame, size: int = 5, perce
         of = lambda side, name: F.col(f"{side}.{name}")
         need = _least_overlap(of(a, "n"), of(b, "n"), percent)
         rest = F.least(of(a, "n") - of(a, "pos"), of(b, "n") - of(b, "pos"))
+        reach = F.when(of(a, "last") <= of(b, "last"), of(a, "reach")).otherwise(of(b, "reach"))
         return ((of(a, "n") * 100 >= of(b, "n") * percent) & (of(b, "n") * 100 >= of(a, "n") * percent)
-                & (F.least(of(a, "reach"), of(b, "reach")) >= need) & (shared_before + rest >= need))
+                & (reach >= need) & (shared_before + rest >= need))
 
     hubs = (lists.groupBy("item")
-            .agg(F.max(F.struct("degree", "set_id", "n", "reach", "pos", "before")).alias("hub"))
+            .agg(F.max(F.struct("degree", "set_id", "n", "last", "reach", "pos", "before")).alias("hub"))
             .select("item", "hub.*"))
     stars = (lists.alias("l").join(hubs.alias("h"), "item")
              .where("l.set_id <> h.set_id").where(may_link("l", "h", F.least("l.before", "h.before")))

@@ -38,6 +38,9 @@ def test_groups_equal_brute_force(spark):
             for _ in range(rng.randint(0, 4)):
                 copy[rng.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy).upper() if rng.random() < 0.3 else "\n".join(copy))
+    for seed in range(100, 130):  # one text holds the other and 10 to 25% more
+        base = prose(seed, rng.randint(40, 120))
+        texts += [base, f"{base} {prose(seed + 100, len(base.split()) * rng.randint(10, 25) // 100)}"]
     rows = list(zip(rng.sample(range(1000), len(texts)), texts))
     docs = spark.createDataFrame([(i, t, 0, "x") for i, t in rows], "doc_id long, text string, n long, set_id string")
     assert sorted(map(tuple, similar_documents(spark, docs).collect())) == expected(rows)
