@@ -20,11 +20,14 @@ HEX = r"[0-9a-f]{24,}"
 WINDOW = 20
 # Runs of key characters with a digit in them, as long as the window at least.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
-# Character class of a whole candidate, and bits a character that some window has to reach.
-CLASSES = (("^[0-9a-fA-F]+$", 3.0), ("(?=.*[a-z])(?=.*[A-Z])", 3.8), ("", 3.9))
-# Harmless strings: numbers, UUIDs, dates and times, paths and words joined by signs, and keys made for manuals.
-ALLOWED = (r"^[0-9_+/-]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[A-Za-z]+[0-9]{0,4}$",
-           r"^[A-Za-z0-9]{0,12}([+/_-]+[A-Za-z0-9]{0,12})+$", r"(?i)example|sample|dummy|placeholder")
+# Character class of a whole candidate, and bits a character that some window has to reach.  Of 20 random characters
+# of the class (16, 62 and 36 different ones), 99.5% reach them; longer strings do so more often.
+CLASSES = (("^[0-9a-fA-F]+$", 2.8), ("(?=.*[a-z])(?=.*[A-Z])", 3.55), ("", 3.3))
+# A word (also capitalised ones run together) with a short number, or a number with a unit or time.
+WORD = r"(?:(?:[A-Z]?[a-z]+|[A-Z]+)(?:[A-Z][a-z]+){0,9}[0-9]{0,4}|[0-9]+(?:[A-Za-z]{1,2}[0-9]*Z?)?)(?![A-Za-z0-9])"
+# Harmless strings: numbers, UUIDs, words and numbers joined by signs as in dates and paths, and keys made for manuals.
+ALLOWED = (r"^[0-9_+/-]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", 
+           rf"^(?!.*(?<![A-Za-z0-9])(?!{WORD})[A-Za-z0-9])", r"(?i)example|sample|dummy|placeholder")
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
