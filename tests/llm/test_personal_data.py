@@ -47,5 +47,12 @@ def test_wording_finds_unseen_identifiers(spark):
     assert [(r.doc_id, x.kind, x.value) for r in found for x in r.identifiers if x.kind != "email"] == [(20, "id", "AB-2219-77")]
 
 
+def test_wordings_count_in_all_texts(spark):
+    rows = [(i, f"{prose(i, 20)} please write to user{i}@mail.example.com soon") for i in range(12)]
+    rows += [(20, "You may write to AB-2219-77 or not")] + [(i, "They write to the mill") for i in range(30, 60)]
+    found = find_identifiers(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.kind for r in found for x in r.identifiers} == {"email"}
+
+
 def test_empty_table(spark):
     assert find_identifiers(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
