@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlink.llm.spans import all_spans, count_kind, digest_text, matches, overlaps
+from hearthlink.llm.spans import all_spans, count_kind, digest_text, matches, outside
 from hearthlink.llm.storage import Store
 
 # Each pattern matches where the plain form (in the comment) does.  Possessive repeats and look-behinds keep the
@@ -71,7 +71,7 @@ def find_identifiers(spark: SparkSession, docs: DataFrame, confidence: float = 0
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = store(docs.select("doc_id", known_identifiers(F.col("text")).alias("known"),
                               matches(F.col("text"), UNSEEN).alias("others"))
-                  .withColumn("others", F.filter("others", lambda x: ~overlaps(F.col("known"), x["start"], x["end"])))
+                  .withColumn("others", outside(F.col("others"), F.col("known")))
                   .withColumn("row", F.monotonically_increasing_id()), "found")
     others = store(found.select("row", F.explode("others").alias("x"))
                    .select("row", "x.start", "x.end", "x.value", _wording(F.col("x.before")).alias("wording"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlink.llm.spans import all_spans, count_kind, digest_text, masked, matches, overlaps
+from hearthlink.llm.spans import all_spans, count_kind, digest_text, masked, matches, outside
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+"""
 ASSIGNED = r"""^[A-Za-z_]+["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)$"""
@@ -69,8 +69,7 @@ def find_secrets(docs: DataFrame, column: str = "secrets", allowed: tuple[str, .
     random = lambda x: F.when(harmless(x), False).otherwise(window_entropy(x["value"]) >= bar(x))
     return (docs.withColumn(column, F.struct(known.alias("known"), matches(text, CANDIDATE).alias("candidates")))
             .withColumn(column, F.array_sort(F.concat(F.col(column)["known"], F.transform(
-                F.filter(F.col(column)["candidates"],
-                         lambda x: ~overlaps(F.col(column)["known"], x["start"], x["end"]) & random(x)),
+                F.filter(outside(F.col(column)["candidates"], F.col(column)["known"]), random),
                 lambda x: F.struct(x["start"], F.lit(3).alias("rank"), x["end"], F.lit("entropy").alias("kind"),
                                    x["value"], x["before"]))))))
 

@@ -5,31 +5,61 @@ Positions count code points; ends are exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT = 48  # characters kept from in front of a match
 MATCH = "array<struct<start: bigint, end: bigint, value: string, before: string>>"
+_PART = 256  # entries that running() combines one by one
+
+
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` worked out once, also where ``then`` uses it inside another lambda."""
+    return F.get(F.transform(F.array(value), then), 0)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """All of ``values`` (an array of longs, not empty) up to each one combined: running sums or running maxima.
+
+    ``combine`` must be associative, with zero as its neutral value.  Entries are combined within parts first and
+    then across them, since an array that grows by one entry is copied each time.
+    """
+    last = lambda x: F.coalesce(F.get(x, F.size(x) - 1), F.lit(0).cast("bigint"))
+
+    def along(part: Column) -> Column:
+        return F.aggregate(part, F.array().cast("array<bigint>"),
+                           lambda done, x: F.concat(done, F.array(combine(last(done), x))))
 
+    def join(parts: Column) -> Column:
+        before = F.concat(F.array(F.lit(0).cast("bigint")), along(F.transform(parts, last)))
+        return F.flatten(F.zip_with(parts, F.slice(before, 1, F.size(parts)),
+                                    lambda part, x: F.transform(part, lambda y: combine(x, y))))
 
-def matches(text: Column, pattern: str) -> Column:
+    cut = lambda held: F.transform(F.sequence(F.lit(1), F.size(held), F.lit(_PART)), lambda i: along(F.slice(held, i, _PART)))
+    return let(values, lambda held: let(cut(held), join))
+
+
+def matches(text: Column, pattern: str | Column, size: Callable[[Column], Column] = F.length) -> Column:
     """All leftmost non-overlapping matches: start, end, value and the text just before (since the last match).
 
-    The text between matches gives the positions: a match starts where everything before it ends.
+    The text between matches gives the positions: a match starts where everything before it ends.  ``size`` measures
+    text, by default in characters.
     """
-    found = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
-                         F.split(text, pattern, -1).alias("gap"))
-    placed = F.aggregate(
-        F.filter(found, lambda x: x["value"].isNotNull()),
-        F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(MATCH).alias("out")),
-        lambda done, x: F.struct(
-            (done["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("at"),
-            F.concat(done["out"], F.array(F.struct(
-                (done["at"] + F.length(x["gap"])).alias("start"),
-                (done["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("end"),
-                x["value"].alias("value"), F.right(x["gap"], F.lit(CONTEXT)).alias("before")))).alias("out")),
-        lambda done: done["out"])
-    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(MATCH))
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    found = F.filter(F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"),
+                                  F.split(text, pattern, -1).alias("gap")), lambda x: x["value"].isNotNull())
+    sized = F.transform(found, lambda x: F.struct(
+        size(x["value"]).cast("bigint").alias("size"), size(x["gap"]).cast("bigint").alias("gap"), x["value"].alias("value"),
+        F.right(x["gap"], F.lit(CONTEXT)).alias("before")))
+
+    def place(held: Column) -> Column:
+        ends = running(F.transform(held, lambda x: x["gap"] + x["size"]), lambda a, b: a + b)
+        return F.zip_with(held, ends, lambda x, end: F.struct(
+            (end - x["size"]).alias("start"), end.alias("end"), x["value"].alias("value"), x["before"].alias("before")))
+
+    return F.when(F.rlike(text, pattern), let(sized, place)).otherwise(F.array().cast(MATCH))
 
 
 def all_spans(kinds: dict[str, Column]) -> Column:
@@ -51,8 +81,22 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("bigint")
 
 
-def overlaps(spans: Column, start: Column, end: Column) -> Column:
-    return F.exists(spans, lambda x: (x["start"] < end) & (start < x["end"]))
+def outside(spans: Column, known: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``known``, by start."""
+    far = 1 << 40  # beyond any position
+    mark = lambda x, own: F.struct(x["start"].alias("start"), x["end"].alias("end"), own.alias("own"))
+    merged = F.array_sort(F.concat(F.transform(spans, lambda x: mark(x, x)),
+                                   F.transform(known, lambda x: mark(x, F.lit(None)))))
+
+    def check(held: Column) -> Column:
+        fence = lambda x, value: F.when(x["own"].isNull(), value).otherwise(F.lit(0).cast("bigint"))
+        behind = running(F.transform(held, lambda x: fence(x, x["end"])), F.greatest)
+        ahead = F.reverse(running(F.reverse(F.transform(held, lambda x: fence(x, far - x["start"]))), F.greatest))
+        checked = F.zip_with(held, F.arrays_zip(behind.alias("behind"), ahead.alias("ahead")), lambda x, y: F.when(
+            (y["behind"] <= x["start"]) & (far - y["ahead"] >= x["end"]), x["own"]))
+        return F.filter(checked, lambda x: x.isNotNull())
+
+    return F.when((F.size(known) == 0) | (F.size(spans) == 0), spans).otherwise(let(merged, check))
 
 
 def masked(text: Column, spans: Column, mask: str) -> Column:
