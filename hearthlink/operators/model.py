@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearthlink.operators.forest_search import cross_validated_precision
+
 # Model inputs in order; log1p(x) for the first group, log1p(|x|) for the second, unchanged for the rest.
 SURVEY_FEATURES = (
     "mobile_registered", "num_same_series_log", "num_same_movies_log", "overlap_seconds_log",
@@ -285,22 +287,35 @@ def _ranked(spark: SparkSession, rows: list[tuple], schema: str, score: str) ->
     return df.withColumn("rank", F.rank().over(Window.orderBy(F.desc(score))))
 
 
+def min_leaf_of(draw: dict) -> int:
+    """Rows that each side of a split keeps, so that a node splits only with the draw's ``min_split`` rows or more."""
+    return -(-draw["min_split"] // 2)
+
+
 def forest_random_search(spark: SparkSession, train: DataFrame, folds: DataFrame, n_iter: int = 100, seed: int = 0,
-                         parallelism: int = 8) -> DataFrame:
-    """Cross-validated match precision of each draw (five user-given folds); rank by mean, ties share."""
-    est = forest()
+                         parallelism: int = 8, most_rows: int = 200_000) -> DataFrame:
+    """Cross-validated match precision of each draw (five user-given folds); rank by mean, ties share.
+
+    Up to ``most_rows`` training rows are sent to every task, which then grows some of the trees.  For more of them the
+    engine's own learner fits one forest after the other; its jobs are then worth starting.
+    """
     draws = forest_draws(n_iter, seed)
-    maps = [{est.numTrees: d["num_trees"], est.maxDepth: d["max_depth"],
-             est.featureSubsetStrategy: str(d["features_per_split"]),
-             # A split needs min_split rows; each child then needs about half of them.
-             est.minInstancesPerNode: -(-d["min_split"] // 2),
-             est.bootstrap: d["bootstrap"], est.impurity: d["impurity"]} for d in draws]
-    means, stds = _search(train, folds, est, maps, "precisionByLabel", 1.0, parallelism)
-    rows = [(d["draw"], d["num_trees"], d["max_depth"], d["features_per_split"], d["min_split"], d["bootstrap"],
-             d["impurity"], float(m), float(s)) for d, m, s in zip(draws, means, stds)]
     schema = ("draw int, num_trees int, max_depth int, features_per_split int, min_split int, bootstrap boolean, "
-              "impurity string, mean_precision double, std_precision double")
-    return _ranked(spark, rows, schema, "mean_precision")
+              "impurity string")
+    keys = ["mobile_device_id", "ott_device_id", "label"]
+    data = train.filter(complete(train)).join(folds, keys)
+    if data.limit(most_rows + 1).count() <= most_rows:
+        scores = cross_validated_precision(data, [{**d, "min_leaf": min_leaf_of(d)} for d in draws], seed)
+    else:
+        est = forest()
+        maps = [{est.numTrees: d["num_trees"], est.maxDepth: d["max_depth"],
+                 est.featureSubsetStrategy: str(d["features_per_split"]), est.minInstancesPerNode: min_leaf_of(d),
+                 est.bootstrap: d["bootstrap"], est.impurity: d["impurity"]} for d in draws]
+        means, stds = _search(train, folds, est, maps, "precisionByLabel", 1.0, parallelism)
+        scores = spark.createDataFrame([(d["draw"], float(m), float(x)) for d, m, x in zip(draws, means, stds)],
+                                       "draw int, mean_precision double, std_precision double")
+    settings = spark.createDataFrame([tuple(d.values()) for d in draws], schema)
+    return settings.join(scores, "draw").withColumn("rank", F.rank().over(Window.orderBy(F.desc("mean_precision"))))
 
 
 def boosted_random_search(spark: SparkSession, train: DataFrame, folds: DataFrame, n_iter: int = 20, seed: int = 0,
@@ -324,6 +339,19 @@ def boosted_random_search(spark: SparkSession, train: DataFrame, folds: DataFram
     return _ranked(spark, rows, schema, "mean_accuracy")
 
 
+def drawn_forest(draw: dict, seed: int = 0) -> RandomForestClassifier:
+    """The forest of a draw of the forest search."""
+    return forest(draw["num_trees"], draw["max_depth"], min_leaf_of(draw), draw["features_per_split"], draw["bootstrap"],
+                  draw["impurity"], seed)
+
+
+def drawn_boosted(draw: dict, seed: int = 0) -> GBTClassifier:
+    """The boosted trees of a draw of the boosted search, with the same stand-ins for settings that the learner lacks."""
+    return boosted(rounds=draw["rounds"], max_depth=draw["max_depth"], seed=seed, min_leaf=int(draw["min_child_weight"]),
+                   min_gain=draw["gamma"] / 100.0, subsample=draw["subsample"],
+                   features_per_split="all" if draw["colsample"] >= 1.0 else str(draw["colsample"]))
+
+
 def search_report(results: DataFrame, n_top: int = 3, score: str = "mean_precision",
                   spread: str = "std_precision") -> DataFrame:
     """Draws whose rank (1 + draws with a strictly higher mean) is at most ``n_top``, ties included."""

@@ -122,27 +122,71 @@ def feature_importance(spark: SparkSession, base: str, p: Params = DEFAULTS) ->
     return mo.feature_importance(spark, _fit_forest(std, p), mo.SURVEY_FEATURES)
 
 
-def _search_inputs(s: Stages) -> tuple[DataFrame, DataFrame]:
-    std, _ = standardized_stage(s)
+def _search_inputs(s: Stages, std: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    std = standardized_stage(s)[0] if std is None else std
     train = std.filter(F.col("split") == "train")
     folds = s.store("folds", lambda: mo.stratified_folds(train))
     return train, folds
 
 
+def forest_search_stage(s: Stages, n_iter: int = 100, std: DataFrame | None = None) -> DataFrame:
+    return s.store("forest_search", lambda: mo.forest_random_search(s.spark, *_search_inputs(s, std), n_iter=n_iter))
+
+
+def boosted_search_stage(s: Stages, n_iter: int = 20, std: DataFrame | None = None) -> DataFrame:
+    return s.store("boosted_search", lambda: mo.boosted_random_search(s.spark, *_search_inputs(s, std), n_iter=n_iter))
+
+
 def forest_random_search(spark: SparkSession, base: str, n_iter: int = 100, p: Params = DEFAULTS) -> DataFrame:
-    s = Stages(spark, base, p)
-    return mo.forest_random_search(spark, *_search_inputs(s), n_iter=n_iter)
+    """Cross-validated precision of random forest settings."""
+    return forest_search_stage(Stages(spark, base, p), n_iter)
 
 
 def boosted_random_search(spark: SparkSession, base: str, n_iter: int = 20, p: Params = DEFAULTS) -> DataFrame:
-    s = Stages(spark, base, p)
-    return mo.boosted_random_search(spark, *_search_inputs(s), n_iter=n_iter)
+    """Cross-validated accuracy of random boosted-tree settings."""
+    return boosted_search_stage(Stages(spark, base, p), n_iter)
 
 
 def search_report(spark: SparkSession, base: str, n_iter: int = 100, p: Params = DEFAULTS) -> DataFrame:
+    """The forest settings on the first three ranks, ties included."""
     return mo.search_report(forest_random_search(spark, base, n_iter, p))
 
 
+def fit_best_settings(s: Stages, std: DataFrame, forest_draws: int = 100, boosted_draws: int = 20) -> dict[str, tuple]:
+    """For 'forest' and 'boosted' the best draw of its search (the first of equals) and its refit on all training rows."""
+    train = mo.with_vectors(std.filter(F.col("split") == "train"))
+    best = lambda search: search.filter("rank = 1").orderBy("draw").first().asDict()
+    forest, boosted = best(forest_search_stage(s, forest_draws, std)), best(boosted_search_stage(s, boosted_draws, std))
+    return {"forest": (forest["draw"], mo.drawn_forest(forest).fit(train)),
+            "boosted": (boosted["draw"], mo.drawn_boosted(boosted).fit(train))}
+
+
+def build_tuned_match_models(spark: SparkSession, base: str, root: str, p: Params = DEFAULTS) -> DataFrame:
+    """Refit the best setting of each search on all training rows and score the holdout, all stored under ``root``.
+
+    Stored: ``tuned_forest`` and ``tuned_boosted`` (the models), ``scaling``, ``tuned_metrics`` (accuracy and precision of
+    both) and ``tuned_predictions``, which is returned.  Test rows take no part in a fit, in scaling or in the choice.
+    """
+    s = Stages(spark, base, p, root=root)
+    std, stats = standardized_stage(s)
+    write_table(mo.stats_frame(spark, stats), root + "/scaling")
+    scored, metrics = [], []
+    for name, (draw, model) in fit_best_settings(s, std).items():
+        model.write().overwrite().save(f"{root}/tuned_{name}")
+        predicted = s.store(f"predictions_{name}", lambda: mo.predict(model, _test(std), PRED_KEYS))
+        scored.append(predicted.select(F.lit(name).alias("model"), F.lit(draw).alias("draw"), "ip", "mobile_device_id",
+                                       "ott_device_id", "label", "prediction", "probability"))
+        metrics.append(mo.holdout_metrics(predicted, name))
+    write_table(metrics[0].unionByName(metrics[1]), root + "/tuned_metrics")
+    write_table(scored[0].unionByName(scored[1]), root + "/tuned_predictions")
+    return read_stored(spark, root + "/tuned_predictions")
+
+
+def tuned_match_models(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
+    """Whole job: both searches, the best setting of each refitted, and its predictions of the test rows."""
+    return build_tuned_match_models(spark, base, new_run_folder(spark, "tuned_match_models"), p)
+
+
 def build_match_model(spark: SparkSession, base: str, root: str, p: Params = DEFAULTS) -> DataFrame:
     """Whole training job under ``root``: features, scaling, forest, metrics; all stored.
 
