@@ -2,8 +2,8 @@
 
     python -m hearthlink <job> --input <folder with the raw tables> --output <folder for results> [options]
 
-Jobs: graph, candidates, candidate-changes, survey-features, login-features, migration, audience, training, scoring, ingest,
-stream-activity, stream-view-time.  Dates are ISO strings (YYYY-MM-DD); nothing reads the clock.
+Jobs: graph, candidates, candidate-changes, survey-features, login-features, migration, audience, training, scoring, tuning,
+viewers, matched-migration, ingest, stream-activity, stream-view-time.  Dates are ISO strings (YYYY-MM-DD); nothing reads the clock.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     p = _params(args)
     base, out = args.input, args.output.rstrip("/")
 
-    from hearthlink.plans import audience, candidates, features, graph, migration, model, quality
+    from hearthlink.plans import audience, candidates, features, graph, identities, migration, model, quality
     from hearthlink.streaming import jobs
 
     if args.job == "graph":
@@ -76,6 +76,12 @@ def main(argv: list[str] | None = None) -> None:
         model.build_match_model(spark, base, out, p)
         frame = spark.read.parquet(out + "/training_frame")
         model.score_frame(spark, out, frame).write.mode("overwrite").parquet(out + "/scores")
+    elif args.job == "tuning":
+        model.build_tuned_match_models(spark, base, out, p)
+    elif args.job == "viewers":
+        identities.build_viewer_identities(spark, base, out, p)
+    elif args.job == "matched-migration":
+        identities.build_matched_migration(spark, base, out, p)
     elif args.job == "ingest":
         quality.build_impressions_ingest(spark, base, out)
     elif args.job == "stream-activity":

@@ -123,16 +123,29 @@ def row_similarity(pairs: DataFrame, items: DataFrame, same: str, total: str, ra
     return joined.select(*DEVICE_PAIR, n_same.alias(same), n_total.alias(total), safe_ratio(n_same, n_total).alias(ratio))
 
 
-def ip_jaccard(pairs: DataFrame, impressions: DataFrame) -> DataFrame:
-    """Shared resolved addresses over all history (no blank guard, no pruning)."""
-    items = impressions.select("device_id", resolved_ip().alias("item"))
-    return row_similarity(pairs, items, "num_same_ips", "num_total_ips", "same_ips_ratio")
+def device_places(pairs: DataFrame, impressions: DataFrame, zip_since: dt.datetime) -> DataFrame:
+    """(device_id, kind, item): the distinct addresses and ZIP strings of the pairs' devices, from one scan of the hits.
+
+    Addresses count over all history, without blank guard or pruning; ZIP strings after ``zip_since``.  A device whose hits
+    have no address or ZIP keeps a NULL item.
+    """
+    place = lambda kind, item: F.struct(F.lit(kind).alias("kind"), item.alias("item"))
+    places = F.when(F.col("ts") > ts_lit(zip_since), F.array(place("ip", resolved_ip()), place("zip", F.col("zip")))) \
+        .otherwise(F.array(place("ip", resolved_ip())))
+    return (impressions.join(pair_devices(pairs), "device_id", "left_semi").select("device_id", F.explode(places).alias("place"))
+            .select("device_id", "place.kind", "place.item").distinct())
+
+
+def ip_jaccard(pairs: DataFrame, places: DataFrame) -> DataFrame:
+    """Shared addresses of both devices, from ``device_places``."""
+    return row_similarity(pairs, places.filter("kind = 'ip'").select("device_id", "item"),
+                          "num_same_ips", "num_total_ips", "same_ips_ratio")
 
 
-def zip_jaccard(pairs: DataFrame, impressions: DataFrame, since: dt.datetime) -> DataFrame:
-    """Shared ZIP strings (compared exactly) over hits after ``since``, no upper bound."""
-    items = impressions.filter(F.col("ts") > ts_lit(since)).select("device_id", F.col("zip").alias("item"))
-    return row_similarity(pairs, items, "num_same_zips", "num_total_zips", "same_zips_ratio")
+def zip_jaccard(pairs: DataFrame, places: DataFrame) -> DataFrame:
+    """Shared ZIP strings (compared exactly) of both devices, from ``device_places``."""
+    return row_similarity(pairs, places.filter("kind = 'zip'").select("device_id", "item"),
+                          "num_same_zips", "num_total_zips", "same_zips_ratio")
 
 
 TIMELINE_ROW = ("device_id", "play_start_ts", "play_end_ts", "manual_time", "autoplay_time")

@@ -104,27 +104,46 @@ def _sides(history: DataFrame, retention: DataFrame, returning: DataFrame) -> tu
     return mob, ott
 
 
-def last_touch_pairs(history: DataFrame, retention: DataFrame, returning: DataFrame) -> DataFrame:
-    """Every (phone, TV) sharing an address with the phone first seen no later than the TV.
+def matched_pairs(history: DataFrame, retention: DataFrame, returning: DataFrame, phones_per_task: int = 20_000) -> DataFrame:
+    """Every distinct (phone, TV) sharing an address with the phone first seen no later than the TV.
 
-    ``mobile_order`` numbers a TV's phones newest first (ties by smallest id); unmatched phones get one row
-    with NULL TV and order.  The numbering runs in range slices, so a TV with very many phones is spread.
+    The phones of a crowded address are dealt over several parts of about ``phones_per_task``, each of which meets the
+    address's TVs, so that no address has to be joined by one task.
     """
     mob, ott = _sides(history, retention, returning)
-    matched = (
-        mob.join(ott, "ip")
+    parts = (mob.groupBy("ip").agg(F.ceil(F.count(F.lit(1)) / phones_per_task).cast("int").alias("parts"))
+             .filter("parts > 1"))
+    dealt = lambda side: side.join(parts, "ip", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    phones = dealt(mob).withColumn("part", F.pmod(F.xxhash64("mobile_device_id"), F.col("parts")).cast("int"))
+    tvs = dealt(ott).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return (
+        phones.drop("parts").join(tvs.drop("parts"), ["ip", "part"])
         .filter(F.col("first_view_ts") <= F.col("ott_first_view"))
         .select("mobile_device_id", "ott_device_id", "first_view_ts", "retained")
         .distinct()
     )
-    ranked = ordered.position(matched, ["ott_device_id"], [F.desc("first_view_ts"), F.asc("mobile_device_id")],
-                              "mobile_order")
-    unmatched = (
-        retention.select(F.col("device_id").alias("mobile_device_id"), "first_view_ts", "retained")
-        .join(matched.select("mobile_device_id"), "mobile_device_id", "left_anti")
-        .select("mobile_device_id", F.lit(None).cast("string").alias("ott_device_id"), "first_view_ts",
-                "retained", F.lit(None).cast("int").alias("mobile_order"))
-    )
+
+
+def unmatched_phones(history: DataFrame, retention: DataFrame, returning: DataFrame) -> DataFrame:
+    """Phones that share no address with a TV first seen as late or later: the latest TV of each address tells."""
+    mob, ott = _sides(history, retention, returning)
+    latest = ott.groupBy("ip").agg(F.max("ott_first_view").alias("latest"))
+    matched = mob.join(latest, "ip").filter(F.col("first_view_ts") <= F.col("latest")).select("mobile_device_id")
+    return (retention.select(F.col("device_id").alias("mobile_device_id"), "first_view_ts", "retained")
+            .join(matched, "mobile_device_id", "left_anti"))
+
+
+def last_touch_pairs(history: DataFrame, retention: DataFrame, returning: DataFrame) -> DataFrame:
+    """Every (phone, TV) sharing an address with the phone first seen no later than the TV.
+
+    ``mobile_order`` numbers a TV's phones newest first (ties by smallest id); unmatched phones get one row
+    with NULL TV and order.  The numbering runs in range slices, so a TV with very many phones is spread.
+    """
+    ranked = ordered.position(matched_pairs(history, retention, returning), ["ott_device_id"],
+                              [F.desc("first_view_ts"), F.asc("mobile_device_id")], "mobile_order")
+    unmatched = unmatched_phones(history, retention, returning).select(
+        "mobile_device_id", F.lit(None).cast("string").alias("ott_device_id"), "first_view_ts", "retained",
+        F.lit(None).cast("int").alias("mobile_order"))
     return ranked.select(*unmatched.columns).unionByName(unmatched)
 
 
@@ -181,12 +200,13 @@ def migration_value(monthly: DataFrame, ltv: DataFrame, factor: float = 0.329) -
     )
 
 
-def ott_fanout(pairs: DataFrame) -> DataFrame:
-    """Distinct phones per TV in the last-touch pairs (NULL group = unmatched), most first."""
-    return (
-        pairs.groupBy("ott_device_id").agg(F.countDistinct("mobile_device_id").alias("num_mobile"))
-        .orderBy(F.desc("num_mobile"))
-    )
+def ott_fanout(history: DataFrame, retention: DataFrame, returning: DataFrame) -> DataFrame:
+    """Distinct phones matched to each TV (NULL group = unmatched phones), most first."""
+    matched = matched_pairs(history, retention, returning).groupBy("ott_device_id").agg(F.count(F.lit(1)).alias("num_mobile"))
+    alone = (unmatched_phones(history, retention, returning)
+             .agg(F.countDistinct("mobile_device_id").alias("num_mobile")).filter("num_mobile > 0")
+             .select(F.lit(None).cast("string").alias("ott_device_id"), "num_mobile"))
+    return matched.unionByName(alone).orderBy(F.desc("num_mobile"))
 
 
 def retention_by_month(retention: DataFrame) -> DataFrame:

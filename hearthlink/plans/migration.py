@@ -31,6 +31,19 @@ def cohort(t: Inputs, p: Params) -> Cohort:
     return Cohort(viewers, retention, returning, history)
 
 
+def stored_cohort(spark: SparkSession, base: str, p: Params) -> Cohort:
+    """The cohort with each table stored once, for jobs that read them several times."""
+    root, c = new_run_folder(spark, "migration_cohort"), cohort(inputs(spark, base), p)
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{root}/{name}")
+        return read_stored(spark, f"{root}/{name}")
+
+    retention, returning = store(c.retention, "retention"), store(c.returning, "returning")
+    history = store(mg.device_ip_history(retention, returning, inputs(spark, base).impressions), "history")
+    return Cohort(c.viewers, retention, returning, history)
+
+
 def monthly_frame(t: Inputs, p: Params) -> DataFrame:
     c = cohort(t, p)
     return mg.monthly_migration(c.retention, mg.last_touch_winners(c.history, c.retention, c.returning))
@@ -53,12 +66,13 @@ def device_ip_history(spark: SparkSession, base: str, p: Params = DEFAULTS) -> D
 
 
 def last_touch_pairs(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
-    c = cohort(inputs(spark, base), p)
+    c = stored_cohort(spark, base, p)
     return mg.last_touch_pairs(c.history, c.retention, c.returning)
 
 
 def ott_fanout(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
-    return mg.ott_fanout(last_touch_pairs(spark, base, p))
+    c = stored_cohort(spark, base, p)
+    return mg.ott_fanout(c.history, c.retention, c.returning)
 
 
 def retention_by_month(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:

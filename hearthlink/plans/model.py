@@ -16,13 +16,15 @@ from hearthlink.sources.sinks import new_run_folder, read_stored, write_table
 PRED_KEYS = ("mobile_device_id", "ott_device_id", "ip", "label")
 
 
-def _similarities(s: Stages, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return ft.ip_jaccard(pairs, s.t.impressions), ft.zip_jaccard(pairs, s.t.impressions, s.p.zip_since)
+def pair_similarities(s: Stages, pairs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Address and ZIP similarity of the pairs; the places of their devices are stored as ``<name>_places`` for both."""
+    places = s.store(f"{name}_places", lambda: ft.device_places(pairs, s.t.impressions, s.p.zip_since))
+    return ft.ip_jaccard(pairs, places), ft.zip_jaccard(pairs, places)
 
 
 def training_stage(s: Stages) -> DataFrame:
     feats = survey_feature_stage(s)
-    return s.store("training_frame", lambda: mo.training_frame(feats, *_similarities(s, feats)))
+    return s.store("training_frame", lambda: mo.training_frame(feats, *pair_similarities(s, feats, "survey")))
 
 
 def log_stage(s: Stages) -> DataFrame:
@@ -54,12 +56,12 @@ def _test(std: DataFrame) -> DataFrame:
 
 def ip_jaccard(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
     s = Stages(spark, base, p)
-    return _similarities(s, survey_feature_stage(s))[0]
+    return pair_similarities(s, survey_feature_stage(s), "survey")[0]
 
 
 def zip_jaccard(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
     s = Stages(spark, base, p)
-    return _similarities(s, survey_feature_stage(s))[1]
+    return pair_similarities(s, survey_feature_stage(s), "survey")[1]
 
 
 def survey_training_frame(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
@@ -232,7 +234,7 @@ def login_match_model(spark: SparkSession, base: str, p: Params = DEFAULTS) -> D
     s = Stages(spark, base, p)
     feats = login_feature_stage(s)
     frame = s.store("login_training_frame",
-                    lambda: mo.training_frame(feats, *_similarities(s, feats), flip=False))
+                    lambda: mo.training_frame(feats, *pair_similarities(s, feats, "login"), flip=False))
     logs = mo.log_features(frame, mo.LOGIN_FEATURES)
     split = s.store("login_split", lambda: mo.holdout_split(logs))
     std, _ = standardized_stage(s, mo.LOGIN_FEATURES, split, name="login_standardized")
@@ -271,7 +273,7 @@ def cross_device_match_scoring(spark: SparkSession, base: str, p: Params = DEFAU
     w = p.session_window
     feats = ft.behaviour_features(pairs, s.t.impressions, s.t.sessions, s.t.sessions, w.start, w.end, p.recent_since)
     frame = s.store("current_features", lambda: mo.training_frame(
-        feats.withColumn("label", F.lit(None).cast("int")), *_similarities(s, pairs), flip=False))
+        feats.withColumn("label", F.lit(None).cast("int")), *pair_similarities(s, pairs, "current"), flip=False))
     scores = score_frame(spark, root, frame)
     # Pairs that lack a feature cannot be scored; they stay, with NULL outputs.
     out = pairs.select("ip", "mobile_device_id", "ott_device_id", "mobile_registered").distinct() \

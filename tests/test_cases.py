@@ -114,7 +114,7 @@ def test_zip_similarity_null_only_versus_no_rows(spark):
     df = spark.createDataFrame([("m", at(1), "1.1.1.1", None, "iphone", "US", "10001"),
                                 ("t", at(1), "1.1.1.1", None, "roku", "US", None)], IMPRESSIONS)
     out = {r.ott_device_id: (r.num_same_zips, r.same_zips_ratio) for r in
-           ft.zip_jaccard(pairs, df, T0 - dt.timedelta(days=1)).collect()}
+           ft.zip_jaccard(pairs, ft.device_places(pairs, df, T0 - dt.timedelta(days=1))).collect()}
     assert out == {"t": (0, 0.0)}
 
 
@@ -161,6 +161,20 @@ def test_newer_non_retained_phone_blocks_older_retained_one(spark):
     assert pairs == {("m2", 1), ("m1", 2)}
 
 
+def test_phones_of_a_crowded_address_are_dealt_over_tasks(spark):
+    phones, tvs = [(f"m{i:02}", at(i), i % 2) for i in range(40)], [(f"t{i}", at(10 * i), 100) for i in range(4)]
+    history = spark.createDataFrame([("mobile", m, "carrier") for m, _, _ in phones] + [("ott", t, "carrier") for t, _, _ in tvs],
+                                    "role string, device_id string, ip string")
+    retention = spark.createDataFrame(phones, "device_id string, first_view_ts timestamp_ntz, retained int")
+    returning = spark.createDataFrame(tvs, "device_id string, first_view_ts timestamp_ntz, view_time bigint")
+    found = {(r.mobile_device_id, r.ott_device_id) for r in mg.matched_pairs(history, retention, returning, phones_per_task=4).collect()}
+    assert found == {(m, t) for m, seen, _ in phones for t, tv_seen, _ in tvs if seen <= tv_seen}
+    alone = {r.mobile_device_id for r in mg.unmatched_phones(history, retention, returning).collect()}
+    assert alone == {m for m, seen, _ in phones if seen > at(30)}
+    assert {(r.ott_device_id, r.num_mobile) for r in mg.ott_fanout(history, retention, returning).collect()} == {
+        ("t0", 1), ("t1", 11), ("t2", 21), ("t3", 31), (None, 9)}
+
+
 def test_cohort_depends_only_on_the_id(spark):
     ids = spark.createDataFrame([(f"acct{i}",) for i in range(200)], "account_id string")
     a = {r.account_id: r.c for r in ids.select("account_id", cohort_of("account_id", "0.25").alias("c")).collect()}
