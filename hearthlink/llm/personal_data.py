@@ -40,23 +40,26 @@ def passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
 
+def last_words(before: Column) -> Column:
+    """The last two words of a text, lower-cased; NULL if there are not two."""
+    # Read backwards, so that the search starts where the words are.
+    pair = F.regexp_extract(F.reverse(before), r"^\s*(\S+\s+\S+)", 1)
+    return F.when(pair != "", F.regexp_replace(F.lower(F.reverse(pair)), r"\s+", " "))
+
+
 def known_identifiers(text: Column) -> Column:
-    """Spans of e-mail and IP addresses, card and phone numbers."""
+    """Spans of e-mail and IP addresses, card and phone numbers, with the two words before each."""
+    found = lambda pattern: matches(text, pattern, context=last_words)
+
     def card(x: Column) -> Column:
         digits = _digits(x["value"])
         return F.when(F.length(digits).between(14, 19), passes_luhn(digits)).otherwise(False)
 
     return all_spans({
-        "email": matches(text, EMAIL),
-        "ip": F.filter(matches(text, IP), lambda x: x["value"].rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")),
-        "card": F.filter(matches(text, CARD), card),
-        "phone": F.filter(matches(text, PHONE), lambda x: F.length(_digits(x["value"])).between(10, 15))})
-
-
-def _wording(before: Column) -> Column:
-    """The last two words, lower-cased; NULL if there are not two."""
-    pair = F.regexp_extract(before, r"\s(\S+\s+\S+)\s*$", 1)
-    return F.when(pair != "", F.regexp_replace(F.lower(pair), r"\s+", " "))
+        "email": found(EMAIL),
+        "ip": F.filter(found(IP), lambda x: x["value"].rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")),
+        "card": F.filter(found(CARD), card),
+        "phone": F.filter(found(PHONE), lambda x: F.length(_digits(x["value"])).between(10, 15))})
 
 
 def find_identifiers(spark: SparkSession, docs: DataFrame, confidence: float = 0.5, support: int = 5,
@@ -70,14 +73,14 @@ def find_identifiers(spark: SparkSession, docs: DataFrame, confidence: float = 0
     store = Store(spark, "personal_data")
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = store(docs.select("doc_id", known_identifiers(F.col("text")).alias("known"),
-                              matches(F.col("text"), UNSEEN).alias("others"))
+                              matches(F.col("text"), UNSEEN, context=last_words).alias("others"))
                   .withColumn("others", outside(F.col("others"), F.col("known")))
                   .withColumn("row", F.monotonically_increasing_id()), "found")
     others = store(found.select("row", F.explode("others").alias("x"))
-                   .select("row", "x.start", "x.end", "x.value", _wording(F.col("x.before")).alias("wording"))
+                   .select("row", "x.start", "x.end", "x.value", F.col("x.before").alias("wording"))
                    .where("wording is not null"), "others")
     seeds = (found.select(F.explode("known").alias("x"))
-             .select(_wording(F.col("x.before")).alias("wording"), "x.value", F.lit(1.0).alias("belief"))
+             .select(F.col("x.before").alias("wording"), "x.value", F.lit(1.0).alias("belief"))
              .where("wording is not null"))
     graph = (seeds.union(others.select("wording", "value", F.lit(0.0))).groupBy("wording", "value")
              .agg(F.count("*").alias("times"), F.max("belief").alias("seed")))
@@ -87,8 +90,8 @@ def find_identifiers(spark: SparkSession, docs: DataFrame, confidence: float = 0
     words = F.split(F.lower("text"), r"\s+")
     pairs = docs.select(F.explode(F.zip_with(words, F.slice(words, 2, F.size(words)),
                                              lambda a, b: F.concat(a, F.lit(" "), b))).alias("wording"))
-    totals = pairs.where("wording is not null").groupBy("wording").agg(F.count("*").alias("total"))
-    totals = store(frequent.join(totals, "wording", "left"), "totals")
+    # Only pairs that can become patterns are kept for the count.
+    totals = store(pairs.join(frequent, "wording", "left_semi").groupBy("wording").agg(F.count("*").alias("total")), "totals")
     edges = store(graph.join(totals, "wording"), "edges")
 
     beliefs = edges.groupBy("value").agg(F.max("seed").alias("belief"))

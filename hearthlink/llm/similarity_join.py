@@ -45,7 +45,8 @@ def _shingle_counts(docs: DataFrame, size: int, slots: int) -> np.ndarray:
         total = np.zeros(slots, np.uint32)
         for batch in chunks(batches, "text"):
             found, _ = shingles(split_words(batch.column(0)), size)
-            total += np.bincount((found & np.uint64(slots - 1)).astype(np.int64), minlength=slots).astype(np.uint32)
+            at, times = np.unique(found & np.uint64(slots - 1), return_counts=True)
+            total[at] += times.astype(np.uint32)
         full = np.flatnonzero(total.reshape(-1, _BLOCK).any(axis=1))
         for at in range(0, len(full), 64):
             part = full[at:at + 64]
@@ -112,8 +113,8 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
     return bits
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int, classes) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose sets reach the threshold, compared element by element.
+def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int, classes, store: Store) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose sets reach the threshold, compared element by element and stored.
 
     Only texts that occur in a pair are hashed again: a bitmap of their keys passes them (and a few others,
     which the join then drops).
@@ -154,9 +155,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perce
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_BITS)).alias("bit")
     again = (docs.select("text", bit).mapInArrow(hash_again, "id long, items binary")
              .where("id is not null").groupBy("id").agg(F.first("items").alias("items")))
-    return (pairs.join(again.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
-            .join(again.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+    links = store(pairs.join(again.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
+                  .join(again.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
+                  .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"), "links")
+    bits.destroy()
+    return links
 
 
 def similar_documents(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80,
@@ -177,20 +180,19 @@ def similar_documents(spark: SparkSession, docs: DataFrame, size: int = 5, perce
                  .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix")),
                  "sets")
 
-    postings = sets.select("set_id", "n", F.size("prefix").alias("p"), F.element_at("prefix", -1).alias("last"),
-                           F.posexplode("prefix").alias("pos", "item"))
+    postings = sets.select("set_id", F.posexplode("prefix").alias("pos", "item"))
     common = postings.groupBy("item").agg(F.count("*").alias("k")).where("k > 1").select("item")
     # One row per set with its shared prefix shingles (as many as its own prefix holds at most).  `reach` is the
     # largest overlap the set can have with any whose prefix ends (at shingle `last`) no earlier: what such a set has of
     # this prefix, its own prefix holds.  One whose prefix ends earlier can hold more of it, behind its prefix.
-    own = (postings.join(common, "item").groupBy("set_id", "n", "p", "last")
-           .agg(F.sort_array(F.collect_list(F.struct("pos", "item"))).alias("shared"))
-           .withColumn("degree", F.size("shared"))
-           .withColumn("reach", F.col("n") - F.col("p") + F.col("degree")))
-    lists = store(own.select("set_id", "n", "last", "reach", "degree", F.slice("shared.item", 1, _HEAD).alias("head"),
-                             F.posexplode("shared").alias("before", "at"))
-                  .select("set_id", "n", "last", "reach", "degree", "before", "at.pos", "at.item",
-                          F.expr(f"slice(head, 1, least(before, {_HEAD}))").alias("earlier")), "lists")
+    shared = (postings.join(common, "item").groupBy("set_id")
+              .agg(F.sort_array(F.collect_list(F.struct("pos", "item"))).alias("shared")))
+    own = store(shared.join(sets.select("set_id", "n", F.size("prefix").alias("p"), F.element_at("prefix", -1).alias("last")),
+                            "set_id")
+                .withColumn("degree", F.size("shared"))
+                .withColumn("reach", F.col("n") - F.col("p") + F.col("degree")), "shared")
+    lists = own.select("set_id", "n", "last", "reach", "degree", F.posexplode("shared").alias("before", "at")).select(
+        "set_id", "n", "last", "reach", "degree", "before", "at.pos", "at.item")
 
     def may_link(a: str, b: str, shared_before: Column) -> Column:
         """Length and positional filters for two entries of a shingle's list."""
@@ -208,7 +210,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, size: int = 5, perce
              .where("l.set_id <> h.set_id").where(may_link("l", "h", F.least("l.before", "h.before")))
              .select(F.least("l.set_id", "h.set_id").alias("a"), F.greatest("l.set_id", "h.set_id").alias("b"))
              .distinct())
-    links = store(_linked(store(stars, "stars"), sets, docs, size, percent, classes), "links")
+    links = _linked(store(stars, "stars"), sets, docs, size, percent, classes, store)
     groups = connected_components(links, store)
 
     labelled = store(lists.join(groups, lists.set_id == groups.node, "left").drop("node")
@@ -218,7 +220,9 @@ def similar_documents(spark: SparkSession, docs: DataFrame, size: int = 5, perce
                .groupBy("item").agg(F.max_by("component", F.struct("k", "component")).alias("main"),
                                     F.count("*").alias("groups"))
                .where("groups > 1").select("item", "main"))
-    open_lists = labelled.join(largest, "item")
+    heads = own.select("set_id", F.slice("shared.item", 1, _HEAD).alias("head"))
+    open_lists = store(labelled.join(largest, "item").join(heads, "set_id")
+                       .withColumn("earlier", F.expr(f"slice(head, 1, least(before, {_HEAD}))")).drop("head"), "open_lists")
     rest = (open_lists.where("component <> main").alias("l").join(open_lists.alias("r"), "item")
             .where("l.component <> r.component and (r.component = r.main or l.set_id < r.set_id)")
             .where(may_link("l", "r", F.lit(0)) | (F.greatest("l.before", "r.before") > _HEAD))
@@ -226,7 +230,8 @@ def similar_documents(spark: SparkSession, docs: DataFrame, size: int = 5, perce
             .where(~F.arrays_overlap("l.earlier", "r.earlier"))
             .select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b"))
             .distinct())
-    more = store(_linked(store(rest, "rest"), sets, docs, size, percent, classes), "more_links")
+    more = _linked(store(rest, "rest"), sets, docs, size, percent, classes, store)
+    classes.destroy()
     if not more.isEmpty():
         groups = connected_components(links.union(more), store)
 

@@ -10,7 +10,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONTEXT = 48  # characters kept from in front of a match
 MATCH = "array<struct<start: bigint, end: bigint, value: string, before: string>>"
 _PART = 256  # entries that running() combines one by one
 
@@ -41,25 +40,34 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, lambda held: let(cut(held), join))
 
 
-def matches(text: Column, pattern: str | Column, size: Callable[[Column], Column] = F.length) -> Column:
-    """All leftmost non-overlapping matches: start, end, value and the text just before (since the last match).
+def matches(text: Column, pattern: str | Column, size: Callable[[Column], Column] = F.length,
+            context: Callable[[Column], Column] | None = None) -> Column:
+    """All leftmost non-overlapping matches: start, end, value and before.
 
     The text between matches gives the positions: a match starts where everything before it ends.  ``size`` measures
-    text, by default in characters.
+    text, by default in characters.  ``before`` is what ``context`` makes of the text in front of a match, back to
+    the end of the third match before it; without ``context`` it is empty.
     """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     found = F.filter(F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"),
                                   F.split(text, pattern, -1).alias("gap")), lambda x: x["value"].isNotNull())
-    sized = F.transform(found, lambda x: F.struct(
-        size(x["value"]).cast("bigint").alias("size"), size(x["gap"]).cast("bigint").alias("gap"), x["value"].alias("value"),
-        F.right(x["gap"], F.lit(CONTEXT)).alias("before")))
+
+    def measure(held: Column) -> Column:
+        def before(x: Column, i: Column) -> Column:
+            if context is None:
+                return F.lit("")
+            earlier = [F.get(held, i - k)[part] for k in (2, 1) for part in ("gap", "value")]
+            return context(F.concat(*(F.coalesce(part, F.lit("")) for part in earlier), x["gap"]))
+        return F.transform(held, lambda x, i: F.struct(
+            size(x["value"]).cast("bigint").alias("size"), size(x["gap"]).cast("bigint").alias("gap"),
+            x["value"].alias("value"), before(x, i).alias("before")))
 
     def place(held: Column) -> Column:
         ends = running(F.transform(held, lambda x: x["gap"] + x["size"]), lambda a, b: a + b)
         return F.zip_with(held, ends, lambda x, end: F.struct(
             (end - x["size"]).alias("start"), end.alias("end"), x["value"].alias("value"), x["before"].alias("before")))
 
-    return F.when(F.rlike(text, pattern), let(sized, place)).otherwise(F.array().cast(MATCH))
+    return F.when(F.rlike(text, pattern), let(let(found, measure), place)).otherwise(F.array().cast(MATCH))
 
 
 def all_spans(kinds: dict[str, Column]) -> Column:

@@ -110,7 +110,7 @@ def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def chunks(batches, column: str, max_bytes: int = 1 << 20):
+def chunks(batches, column: str, max_bytes: int = 1 << 18):
     """Cut record batches so that the texts of a piece hold about ``max_bytes`` at most (a longer text is
     alone), which bounds the working arrays of whatever hashes or encodes the piece."""
     for batch in batches:
