@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlink.llm.storage import share_package
+from hearthlink.llm.storage import Store
 from hearthlink.llm.words import chunks, runs, split_words
 
 _LOW = np.uint64((1 << 20) - 1)
@@ -50,14 +50,14 @@ class PassageIndex:
     of a piece is then compared word by word.
     """
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float, min_words: int):
+    def __init__(self, items: list[tuple[int, str]], error_share: float, shortest: int, longest: float = np.inf):
         words = split_words(pa.array([text for _, text in items], pa.string()))
         hashes = words.hashes()
         self.items: list[tuple[int, list[int], int]] = []
         pieces = []
         for (item_id, _), a, b in zip(items, words.first, words.first[1:]):
             m = int(b - a)
-            if m < max(min_words, 1):
+            if not max(shortest, 1) <= m <= longest:
                 continue
             budget = min(int(m * error_share), m - 1)
             cuts = np.linspace(0, m, budget + 2).astype(int)
@@ -110,25 +110,33 @@ class PassageIndex:
         return out
 
 
-def find_passages(docs: DataFrame, items: DataFrame, error_share: float = 0.15, min_words: int = 8,
+def find_passages(docs: DataFrame, items: DataFrame, error_share: float = 0.15, min_words: int = 8, shortest: int = 1,
                   block: int = 10_000, column: str = "hits") -> DataFrame:
     """``docs`` with a column of the benchmark passages in each text: item_id, start, end, distance.
 
     Positions count characters; the end is exclusive.  An item of m words may differ in ``int(m * error_share)``
-    of them.  Items are searched in blocks of about ``block``, so a benchmark of any size stays out of the
-    driver as a whole.  Items with fewer than ``min_words`` words, too short to tell from chance, match nothing, nor
-    do NULL or empty texts.  All other columns pass through; one named ``column`` is replaced.
+    of them; one with fewer than ``min_words`` words must occur word for word, and one with fewer than ``shortest`` matches
+    nothing, nor do NULL or empty texts.  Items are searched in blocks of about ``block``; each block's hits are stored
+    before the next is read, so only one is in memory at a time.  All other columns pass through; one named
+    ``column`` is replaced.
     """
+    spark = docs.sparkSession
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     items = items.where("text is not null").distinct()
     blocks = -(-items.count() // block)
-    share_package(docs.sparkSession)
-    found = [F.array().cast(HIT)]
+    store = Store(spark, "passages")
+    docs = docs.withColumn(column, F.array().cast(HIT))
     for i in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).collect()
-        index = docs.sparkSession.sparkContext.broadcast(PassageIndex([tuple(r) for r in rows], error_share, min_words))
-        found.append(_searcher(index)(F.col("text").cast("string")))
-    return docs.withColumn(column, F.concat(*found))
+        rows = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).collect()]
+        # Short items apart: an index is probed by as many words as its shortest piece has.
+        parts = [PassageIndex(rows, error_share, max(shortest, min_words)), PassageIndex(rows, 0.0, shortest, min_words - 1)]
+        shared = [spark.sparkContext.broadcast(part) for part in parts if part.items]
+        docs = docs.withColumn(column, F.concat(column, *(_searcher(index)(F.col("text").cast("string")) for index in shared)))
+        if blocks > 1:
+            docs = store(docs, "searched")
+            for index in shared:
+                index.destroy()
+    return docs
 
 
 def _searcher(index):

@@ -2,7 +2,8 @@
 
 A text is represented by which character n-grams occur in it, for several lengths at once (a blended spectrum).  The
 kernel of two texts is the cosine of their presence sets.  A bounded sample of labelled texts supplies landmarks: a
-Nyström map turns kernel values with them into features, on which one ridge regression per language is fitted.
+Nyström map turns kernel values with them into features, on which one ridge regression per language is fitted.  The
+regressions' sums are added up where the sample lies, so there can be any number of languages.
 """
 
 from __future__ import annotations
@@ -15,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthlink.llm.storage import share_package
+from hearthlink.llm.storage import Store
 from hearthlink.llm.words import chunks, mix, text_bytes
 
 SIZES = (1, 2, 3)  # lengths of the n-grams, in bytes of folded UTF-8 text
 SLOTS = 1 << 12  # n-grams are hashed to so many features
-MOST_LANGUAGES = 200  # the most frequent labels are learned
 SEGMENT = 2048  # bytes; longer texts are scored piece by piece
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -76,63 +76,105 @@ class LanguageModel:
         return total / np.bincount(text, minlength=len(column))[:, None]
 
 
-def fit_languages(texts: pa.Array, labels: list[str], n_landmarks: int = 256, ridge: float = 1e-2,
-                  seed: int = 11) -> LanguageModel:
-    """Kernel ridge regression of each label against the rest."""
-    languages = sorted(set(labels))
-    data, starts, text = _segments(texts)
-    features = np.concatenate([presence(data[starts[i]:starts[j]], starts[i:j + 1] - starts[i])
-                               for i in range(0, len(text), 512) for j in [min(i + 512, len(text))]])
-    chosen = np.random.default_rng(seed).permutation(len(features))[:n_landmarks]
-    landmarks = features[chosen].T
-    kernel = (features @ landmarks).astype(np.float64)
-    values, vectors = np.linalg.eigh(kernel[chosen])
+def _kernel_sums(sample: DataFrame, landmarks) -> DataFrame:
+    """(lang, weight, sums, squares) per task and language: the kernel values with the landmarks, summed.
+
+    Each language weighs one in total.  ``squares``, the weighted products of kernel values, come once per task.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = landmarks.value.shape[1]
+        squares, sums, weights = np.zeros((size, size)), {}, {}
+        for batch in batches:
+            langs, weight = np.array(batch.column("lang").to_pylist()), batch.column("weight").to_numpy()
+            data, starts, text = _segments(batch.column("text"))
+            for at in range(0, len(text), 512):
+                end = min(at + 512, len(text))
+                borders, own = starts[at:end + 1], text[at:end]
+                kernel = (presence(data[borders[0]:borders[-1]], borders - borders[0]) @ landmarks.value).astype(np.float64)
+                share = weight[own] / np.bincount(text, minlength=len(batch))[own]
+                squares += (kernel * share[:, None]).T @ kernel
+                for lang in np.unique(langs[own]).tolist():
+                    mine = langs[own] == lang
+                    sums[lang] = sums.get(lang, 0) + share[mine] @ kernel[mine]
+                    weights[lang] = weights.get(lang, 0) + share[mine].sum()
+        if sums:
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.array([None, *sums], pa.string()), "weight": [0.0, *weights.values()],
+                "sums": pa.array([None, *sums.values()], pa.list_(pa.float64())),
+                "squares": pa.array([squares.ravel(), *[None] * len(sums)], pa.list_(pa.float64()))})
+
+    return sample.mapInArrow(add, "lang string, weight double, sums array<double>, squares array<double>")
+
+
+def fit_languages(sample: DataFrame, n_landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
+    """Kernel ridge regression of each label against the rest, on ``sample(lang, text)``, of which some texts are landmarks.
+
+    A rare language weighs as much as a common one.
+    """
+    spark = sample.sparkSession
+    count = sample.groupBy("lang").agg((1 / F.count("*")).alias("weight"))
+    sample = sample.join(count, "lang")
+    # Landmarks from all languages in turn.
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit(2)), "text"))
+    chosen = sample.withColumn("turn", turn).orderBy("turn", F.xxhash64("lang"), "lang").limit(n_landmarks).select("text").collect()
+    data, starts, _ = _segments(pa.array([r.text for r in chosen], pa.string()))
+    landmarks = presence(data, starts)[:2 * n_landmarks].T
+    shared = spark.sparkContext.broadcast(landmarks)
+    size = landmarks.shape[1]
+    squares, sums, weights = np.zeros((size, size)), {}, {}
+    for row in _kernel_sums(sample, shared).toLocalIterator():
+        if row.lang is None:
+            squares += np.array(row.squares).reshape(size, size)
+        else:
+            sums[row.lang] = sums.get(row.lang, 0) + np.array(row.sums)
+            weights[row.lang] = weights.get(row.lang, 0) + row.weight
+    shared.destroy()
+    languages = sorted(sums)
+    by_language, weight = np.array([sums[x] for x in languages]), np.array([weights[x] for x in languages])
+    total = weight.sum()
+    values, vectors = np.linalg.eigh((landmarks.T @ landmarks).astype(np.float64))
     useful = values > 1e-6 * values.max()
     nystrom = vectors[:, useful] / np.sqrt(values[useful])
-    mapped = kernel @ nystrom
-    target = (np.array(labels)[text][:, None] == np.array(languages)).astype(float)
-    share = target.mean(axis=0)
-    balance = (target / share).sum(axis=1)  # a rare language weighs as much as a common one
-    centre = (balance @ mapped) / balance.sum()
-    middle = (balance @ target) / balance.sum()
-    x = mapped - centre
-    solved = np.linalg.solve((x * balance[:, None]).T @ x + ridge * balance.sum() * np.eye(x.shape[1]),
-                             (x * balance[:, None]).T @ (target - middle))
-    return LanguageModel(languages, landmarks, (nystrom @ solved).astype(np.float32), middle - centre @ solved)
-
-
-def sample_passages(docs: DataFrame, per_language: int) -> DataFrame:
-    """(lang, text): a passage of ``SEGMENT`` characters at most from up to ``per_language`` texts of each language.
-
-    Texts and places are picked by hash, so reruns agree.
-    """
-    at = F.xxhash64("text")
-    counts = docs.groupBy("lang").agg(F.count("*").alias("n"))
-    some = (docs.join(F.broadcast(counts.orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES)), "lang")
-            .where(F.pmod(at, F.lit(1 << 20)) * F.col("n") <= F.lit(2 * per_language << 20))
-            .select("lang", at.alias("at"), F.substring(
-                "text", (F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - SEGMENT, F.lit(0)) + 1) + 1).cast("int"),
-                F.lit(SEGMENT)).alias("text")))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("at", "text"))
-    return some.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "text")
+    centre = by_language.sum(axis=0) @ nystrom / total
+    spread = nystrom.T @ squares @ nystrom - total * np.outer(centre, centre)
+    solved = np.linalg.solve(spread + ridge * total * np.eye(len(spread)), (by_language @ nystrom - weight[:, None] * centre).T)
+    return LanguageModel(languages, landmarks, (nystrom @ solved).astype(np.float32), weight / total - centre @ solved)
 
 
-def predict_language(docs: DataFrame, learn_from: Column, per_language: int = 400) -> DataFrame:
-    """``docs(text, lang, ...)`` with lang_pred and score (0 to 1).
+def sample_passages(docs: DataFrame, per_language: int, passage: int) -> DataFrame:
+    """(lang, text): a passage of ``passage`` characters at most from up to ``per_language`` different texts of each language.
 
-    The model is fitted on passages of at most ``per_language`` texts of each language, picked by hash from the rows for
-    which ``learn_from`` holds and whose lang is not NULL; every text is then scored as a whole.  lang_pred is ``und``
+    Texts and places are picked by hash, so reruns agree.  Copies of a text count once.
+    """
+    at = F.xxhash64("text")
+    texts = docs.select("lang", at.alias("at")).distinct()
+    counts = texts.groupBy("lang").agg(F.count("*").alias("n"))
+    some = texts.join(counts, "lang").where(F.pmod("at", F.lit(1 << 20)) * F.col("n") <= F.lit(2 * per_language << 20))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("at", F.lit(1 << 20)), "at"))
+    some = some.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "at")
+    start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - passage, F.lit(0)) + 1) + 1
+    return (docs.withColumn("at", at).join(some, ["lang", "at"])
+            .select("lang", "at", F.substring("text", start.cast("int"), F.lit(passage)).alias("text"))
+            .groupBy("lang", "at").agg(F.min("text").alias("text")).select("lang", "text"))
+
+
+def predict_language(docs: DataFrame, learn_from: Column, per_language: int = 400, passage: int = SEGMENT) -> DataFrame:
+    """``docs(text, lang, ...)`` with lang_pred and score (0 to 1); columns of these names are replaced.
+
+    The model is fitted on passages of up to ``passage`` characters from at most ``per_language`` different texts of each
+    language, picked by hash from the rows for which ``learn_from`` holds and whose lang is not NULL.  Every
+    language that occurs there is learned, and every text is then scored as a whole.  lang_pred is ``und``
     with score 0 for a text that is NULL or has no letter, or if there is nothing to learn from.  All rows and other
     columns are kept.
     """
     letters = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
     known = docs.where(learn_from & F.col("lang").isNotNull() & letters)
-    sample = sample_passages(known.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")),
-                             per_language).toPandas().sort_values(["lang", "text"])
-    if sample.empty:
+    store = Store(docs.sparkSession, "language")
+    sample = store(sample_passages(known.select(F.col("lang").cast("string").alias("lang"),
+                                                F.col("text").cast("string").alias("text")), per_language, passage), "sample")
+    if sample.isEmpty():
         return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
-    share_package(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(fit_languages(pa.array(sample["text"]), sample["lang"].tolist()))
+    model = docs.sparkSession.sparkContext.broadcast(fit_languages(sample))
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,7 @@ from hearthlink.llm.words import text_bytes
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 1  # id that closes every document
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256  # the vocabulary's one special token, also where a text spells it out
 
 
 # Bytes that may follow a space at which a text can be cut: no token of PATTERN's parts spans a space and the
@@ -41,9 +43,9 @@ def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def document_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> Callable[[pa.Array], list[np.ndarray]]:
     """A function for use in tasks: texts to unsigned 16-bit ids, each list closed by ``END_OF_TEXT``.
 
-    A NULL text counts as empty.  Special-token strings in a text are ordinary text.  The vocabulary file is
-    read once here (1 MB) and sent to the tasks, so workers need no local copy.  Each distinct word of a
-    batch is encoded once.
+    A NULL text counts as empty.  ``SPECIAL`` in a text becomes its one id.  The vocabulary file is read once here (1 MB) and
+    sent to the tasks, so workers need no local copy.  Each distinct word of a batch is encoded once; only texts
+    with ``SPECIAL``, which ends the white space before it, are encoded as a whole.
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as lines:
         ranks = spark.sparkContext.broadcast(dict(
@@ -53,7 +55,11 @@ def document_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> C
     def encode(texts: pa.Array) -> list[np.ndarray]:
         if not made:
             made.append(tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks.value,
-                                          special_tokens={}))
+                                          special_tokens={SPECIAL: SPECIAL_ID}))
+        whole = pc.fill_null(pc.match_substring(texts, SPECIAL), False).to_numpy(zero_copy_only=False)
+        own = {i: made[0].encode(texts[i].as_py(), allowed_special="all") for i in np.flatnonzero(whole).tolist()}
+        if own:
+            texts = pc.if_else(pa.array(whole), "", texts)
         units, first = _units(texts)
         distinct = units.dictionary_encode()
         known = [made[0].encode_ordinary(unit.decode()) for unit in distinct.dictionary.to_pylist()]
@@ -64,6 +70,7 @@ def document_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> C
         sizes = lengths[which]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = flat[np.repeat(begin[which] - ends[:-1], sizes) + np.arange(ends[-1])]
-        return [np.append(ids[ends[a]:ends[b]], np.uint16(END_OF_TEXT)) for a, b in zip(first, first[1:])]
+        return [np.append(np.array(own[i], np.uint16) if i in own else ids[ends[a]:ends[b]], np.uint16(END_OF_TEXT))
+                for i, (a, b) in enumerate(zip(first, first[1:]))]
 
     return encode

@@ -121,11 +121,12 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataF
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = None, per_class: int = 4000,
-                   k: int = 15) -> DataFrame:
+                   k: int = 15, most_terms: int = TERMS) -> DataFrame:
     """``docs(doc_id, text, ...)`` with toxicity (0 to 1) and evidence (the nearest examples: doc_id, similarity, toxic).
 
     ``labels(doc_id, toxic)`` names the rows to learn from, in ``labelled`` if given, else in ``docs``.  At most ``per_class``
-    of each class serve as examples; term frequencies come from all of ``docs``.  Texts without telling terms,
+    of each class serve as examples; term frequencies come from all of ``docs``.  Texts are compared by the ``most_terms`` most
+    telling terms of the examples.  Texts without telling terms,
     NULL and empty ones among them, get the share of toxic examples without such terms.  All rows and other columns are
     kept.
     """
@@ -150,7 +151,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, labelled: DataFrame | Non
     excess = (F.col("t") - F.col("n") * p) / F.sqrt(F.col("n") * p * (1 - p) + 1e-9)
     telling = (examples.mapInArrow(count_terms, "term long, n long, t long").groupBy("term")
                .agg(F.sum("n").alias("n"), F.sum("t").alias("t")).withColumn("excess", excess)
-               .where(F.col("excess") >= CERTAINTY).orderBy(F.desc("excess"), "term").limit(TERMS))
+               .where(F.col("excess") >= CERTAINTY).orderBy(F.desc("excess"), "term").limit(most_terms))
     vocabulary = Vocabulary(np.array([r.term for r in telling.collect()], np.int64))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,6 +29,16 @@ def test_language_of_odd_rows(spark):
     assert {r.lang_pred for r in predict_language(docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_every_language_is_learned_also_from_copies(spark):
+    # Made-up languages, each with letters of its own.
+    text = lambda lang, i: " ".join(chr(0x4E00 + 7 * lang + (i + k) % 7) * (1 + (i * k) % 3) for k in range(30))
+    rows = [(text(lang, i), f"l{lang}") for lang in range(230) for i in range(6)] + [(text(500, 1), "copied")] * 3000
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    right, n = predict_language(docs, F.lit(True)).agg(F.count_if(F.col("lang") == F.col("lang_pred")), F.count("*")).first()
+    copied = predict_language(docs, F.lit(True)).where("lang = 'copied'").select("lang_pred").distinct().collect()
+    assert n == len(rows) and right > 0.97 * n and [r.lang_pred for r in copied] == ["copied"]
+
+
 def test_nearest_examples_equal_brute_force():
     rng = np.random.default_rng(2)
     dense = rng.poisson(0.15, (700, 40)) * (rng.random((700, 40)) < 0.5)

@@ -18,11 +18,10 @@ def test_hilbert_neighbours_touch():
 
 
 def test_pieces_cover_every_token_once(spark):
-    texts = odd_texts() + ["a  b   c \n d\t e", "it's <|endoftext|> 12,5", "x  y", " é  ü"] + [prose(i, 40 * i) for i in range(40)]
+    texts = odd_texts() + ["a  b   c \n d\t e", "it's   <|endoftext|> 12,5", "<|endoftext|>", "x<|endoftext|><|endoftext|>\n y", "x  y", " é  ü"] + [prose(i, 40 * i) for i in range(40)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, start int")
     rows = pack_documents(spark, docs, length=256).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     own, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         own[r.doc_id].append(r)
