@@ -28,8 +28,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), column="_hits")
+    """Drop documents that hold a passage of the benchmark; items of up to three words occur by chance and do not count."""
+    found = find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), shortest=4, column="_hits")
     return found.where(F.size("_hits") == 0).drop("_hits")
 
 
