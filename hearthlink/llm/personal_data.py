@@ -62,6 +62,23 @@ def known_identifiers(text: Column) -> Column:
         "phone": F.filter(found(PHONE), lambda x: F.length(_digits(x["value"])).between(10, 15))})
 
 
+def _patterns(edges: DataFrame, confidence: float, support: int, rounds: int, store: Store) -> DataFrame:
+    """(wording, score, k) of the patterns of high confidence, from ``edges(wording, value, times, seed, total)``.
+
+    Scores only grow from round to round, and fall with ``total``.
+    """
+    beliefs = edges.groupBy("value").agg(F.max("seed").alias("belief"))
+    for _ in range(rounds):
+        patterns = store(
+            edges.join(store(beliefs, "beliefs"), "value").groupBy("wording")
+            .agg((F.sum(F.col("times") * F.col("belief")) / F.greatest(F.sum("times"), F.max("total"))).alias("score"),
+                 F.count_if(F.col("belief") >= confidence).alias("k"))
+            .where((F.col("score") >= confidence) & (F.col("k") >= support)), "patterns")
+        beliefs = (edges.join(patterns, "wording", "left").groupBy("value")
+                   .agg(F.greatest(F.max("seed"), F.coalesce(F.max("score"), F.lit(0.0))).alias("belief")))
+    return patterns
+
+
 def find_identifiers(spark: SparkSession, docs: DataFrame, confidence: float = 0.5, support: int = 5,
                      rounds: int = 3) -> DataFrame:
     """(doc_id, identifiers) for every row of ``docs(doc_id, text, ...)``; identifiers are start, kind, end, value.
@@ -85,24 +102,13 @@ def find_identifiers(spark: SparkSession, docs: DataFrame, confidence: float = 0
     graph = (seeds.union(others.select("wording", "value", F.lit(0.0))).groupBy("wording", "value")
              .agg(F.count("*").alias("times"), F.max("belief").alias("seed")))
     graph = store(graph, "graph")
-    frequent = store(graph.groupBy("wording").agg(F.count("*").alias("k")).where(F.col("k") >= support)
-                     .select("wording"), "frequent")
+    # As if each wording occurred before identifiers alone: only what passes then needs its occurrences counted.
+    likely = _patterns(graph.withColumn("total", F.lit(0)), confidence, support, rounds, store).select("wording")
     words = F.split(F.lower("text"), r"\s+")
     pairs = docs.select(F.explode(F.zip_with(words, F.slice(words, 2, F.size(words)),
                                              lambda a, b: F.concat(a, F.lit(" "), b))).alias("wording"))
-    # Only pairs that can become patterns are kept for the count.
-    totals = store(pairs.join(frequent, "wording", "left_semi").groupBy("wording").agg(F.count("*").alias("total")), "totals")
-    edges = store(graph.join(totals, "wording"), "edges")
-
-    beliefs = edges.groupBy("value").agg(F.max("seed").alias("belief"))
-    for _ in range(rounds):
-        patterns = store(
-            edges.join(store(beliefs, "beliefs"), "value").groupBy("wording")
-            .agg((F.sum(F.col("times") * F.col("belief")) / F.greatest(F.sum("times"), F.max("total"))).alias("score"),
-                 F.sum(F.when(F.col("belief") >= confidence, 1).otherwise(0)).alias("k"))
-            .where((F.col("score") >= confidence) & (F.col("k") >= support)), "patterns")
-        beliefs = (edges.join(patterns, "wording", "left").groupBy("value")
-                   .agg(F.greatest(F.max("seed"), F.coalesce(F.max("score"), F.lit(0.0))).alias("belief")))
+    totals = store(pairs.join(likely, "wording", "left_semi").groupBy("wording").agg(F.count("*").alias("total")), "totals")
+    patterns = _patterns(store(graph.join(totals, "wording"), "edges"), confidence, support, rounds, store)
     new = (others.join(patterns, "wording").groupBy("row")
            .agg(F.collect_list(F.struct("start", F.lit(4).alias("rank"), "end", F.lit("id").alias("kind"), "value",
                                         F.lit("").alias("before"))).alias("new")))

@@ -47,6 +47,13 @@ def test_wording_finds_unseen_identifiers(spark):
     assert [(r.doc_id, x.kind, x.value) for r in found for x in r.identifiers if x.kind != "email"] == [(20, "id", "AB-2219-77")]
 
 
+def test_wordings_of_long_words_and_at_the_start_of_a_text(spark):
+    long = "Versicherungsnummernverzeichnis Sozialversicherungsangelegenheiten"
+    rows = [(i, f"{long} user{i}@mail.example.com") for i in range(8)] + [(8, f"{long} AB-2219-77, CD-3320-88")]
+    found = find_identifiers(spark, spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 8").first()
+    assert [x.value for x in found.identifiers] == ["AB-2219-77"]
+
+
 def test_wordings_count_in_all_texts(spark):
     rows = [(i, f"{prose(i, 20)} please write to user{i}@mail.example.com soon") for i in range(12)]
     rows += [(20, "You may write to AB-2219-77 or not")] + [(i, "They write to the mill") for i in range(30, 60)]
