@@ -24,18 +24,13 @@ def streaming_ott_view_time(spark: SparkSession, base: str, p: Params = DEFAULTS
 
 
 def graph_daily_merge(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
-    """Merge the hit log into the stored activity by day, apply its latest day once more, and rebuild the pruned graph.
-
-    A production run passes the new days only; here the whole log is new.
-    """
+    """Store the activity of the hit log by day, merge its latest day as it arrives, and rebuild the pruned graph."""
     t = inputs(spark, base)
     root = new_run_folder(spark, "graph_daily_merge")
-    jobs.merge_days(t.impressions, t.devices, root + "/activity")
     latest = t.impressions.agg(F.max(F.to_date("ts"))).first()[0]
-    if latest is not None:
-        day = F.lit(latest).cast("timestamp_ntz")
-        jobs.merge_days(t.impressions.filter((F.col("ts") >= day) & (F.col("ts") < day + F.make_dt_interval(days=F.lit(1)))),
-                        t.devices, root + "/activity")
+    arrived = F.coalesce(F.to_date("ts") == F.lit(latest), F.lit(False))
+    jobs.merge_days(t.impressions.filter(~arrived), t.devices, root + "/activity")
+    jobs.merge_arrived(t.impressions, t.impressions.filter(arrived), t.devices, root + "/activity")
     activity = jobs.merged_activity(spark, root + "/activity")
     jobs.rebuild_pruned_graph(spark, activity, root + "/pruned_edges", p.max_devices_per_ip, p.max_ip_rank)
     return activity

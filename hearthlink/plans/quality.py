@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearthlink.config import DEFAULTS, Params
 from hearthlink.functions.expressions import broadcast_if_small
@@ -15,24 +16,35 @@ from hearthlink.sources.sinks import list_folder, new_run_folder, write_table
 from hearthlink.sources.tables import conform, inputs
 
 
+def _record_load(spark: SparkSession, ledger: str, load: str, files: list[str]) -> None:
+    """Note a finished load and its files; from here on its rows count."""
+    spark.createDataFrame([(f"{load} {f}",) for f in files], "line string").coalesce(1).write.mode("append").text(ledger)
+
+
 def build_impressions_ingest(spark: SparkSession, base: str, root: str) -> DataFrame:
     """Load raw hits with the declared schema; store usable ones by event date and quarantine the rest.
 
-    Files loaded before are skipped; the others form a load of their own, named after them.  Both outputs are
-    partitioned by load and by the date of ``ts``, so late rows join the rows that earlier loads stored for their date, and
-    a load that stopped half-way replaces its own rows when it runs again.  Returns the stored usable hits.
+    Files loaded before are skipped; the others form a load of their own.  Both outputs are partitioned by load and by the
+    date of ``ts``, so late rows join the rows that earlier loads stored for their date.  A load counts once the ledger
+    names it: hits that a stopped one has stored are never read, whatever files the next run finds.
+    Returns the stored usable hits.
     """
     ledger = root + "/files"
-    loaded = {r.file for r in spark.read.text(ledger).toDF("file").collect()} if list_folder(spark, ledger) else set()
+    lines = [r.value.split(" ", 1) for r in spark.read.text(ledger).collect()] if list_folder(spark, ledger) else []
+    loads, loaded = {load for load, _ in lines}, {file for _, file in lines}
     files = sorted(set(inputs(spark, base).impressions.inputFiles()) - loaded)
     if files:
-        load = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+        load = uuid.uuid4().hex[:16]
         hits = conform(spark.read.parquet(*files), IMPRESSIONS, "impressions")
         hits = hits.withColumns({"load": F.lit(load), "event_date": F.to_date("ts")})
         for part, name in zip(q.split_usable_hits(hits), ("impressions", "quarantine")):
             write_table(part, f"{root}/{name}", partition_by=("load", "event_date"), replace_partitions=True, range_by=("ts",))
-        spark.createDataFrame([(f,) for f in files], "file string").coalesce(1).write.mode("append").text(ledger)
-    return spark.read.parquet(root + "/impressions").select(*IMPRESSIONS.fieldNames())
+        _record_load(spark, ledger, load, files)
+        loads.add(load)
+    # Load names can look like numbers, so their type is given.
+    columns = T.StructType([*IMPRESSIONS.fields, T.StructField("load", T.StringType()), T.StructField("event_date", T.DateType())])
+    stored = spark.read.schema(columns).parquet(root + "/impressions")
+    return stored.filter(F.col("load").isin(*loads)).select(*IMPRESSIONS.fieldNames())
 
 
 def impressions_ingest(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:

@@ -90,6 +90,15 @@ def merge_days(impressions: DataFrame, devices: DataFrame, path: str) -> None:
                 range_by=("day", "device_id"), replace_partitions=True)
 
 
+def merge_arrived(log: DataFrame, arrived: DataFrame, devices: DataFrame, path: str) -> None:
+    """Merge newly arrived hits, late ones among them, into the stored activity.
+
+    Every day that they touch is read whole from ``log``, which holds them too, so a late hit adds to its day's earlier ones.
+    """
+    days = arrived.select(F.to_date("ts").alias("_day")).distinct()  # no more rows than the calendar has days
+    merge_days(log.join(F.broadcast(days), F.to_date("ts") == F.col("_day"), "left_semi"), devices, path)
+
+
 def merged_activity(spark: SparkSession, path: str) -> DataFrame:
     """Hits and latest hit per (device, ip) over all merged days."""
     return read_stored(spark, path).groupBy(*ACTIVITY_KEYS).agg(F.sum("hits").alias("hits"), F.max("last_ts").alias("last_ts"))

@@ -3,10 +3,12 @@
 import uuid
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
 from hearthlink.operators import graph as g
+from hearthlink.plans import quality
 from hearthlink.plans.quality import build_impressions_ingest
 from hearthlink.sources.sinks import save_text, shared_root
 from hearthlink.sources.tables import inputs
@@ -77,6 +79,16 @@ def test_daily_merge_in_any_order_equals_rebuild(spark):
     assert _rows(jobs.merged_activity(spark, store)) == expected
 
 
+def test_late_hits_add_to_their_day(spark):
+    t = inputs(spark, data_dir("sf0.001"))
+    store = f"{shared_root(spark)}/tests/{uuid.uuid4().hex}"
+    late = F.xxhash64("device_id", "ts") % 40 == 0
+    jobs.merge_days(t.impressions.filter(~late), t.devices, store)
+    jobs.merge_arrived(t.impressions, t.impressions.filter(late), t.devices, store)
+    expected = _rows(g.device_ip_activity(t.impressions, t.devices).select("device_id", "ip", "hits", "last_ts"))
+    assert _rows(jobs.merged_activity(spark, store)) == expected
+
+
 def test_loads_that_share_dates_keep_all_rows(spark, tmp_path):
     t = inputs(spark, data_dir("sf0.001"))
     root = f"{shared_root(spark)}/tests/{uuid.uuid4().hex}"
@@ -89,3 +101,20 @@ def test_loads_that_share_dates_keep_all_rows(spark, tmp_path):
     assert Counter(stored.collect()) == Counter(t.impressions.filter("device_id not in ('', '0')").collect())
     assert stored.count() + quarantined.count() == t.impressions.count()
     assert {r.reason for r in quarantined.collect()} == {"missing_device"}
+
+
+def test_stopped_load_and_a_new_file_give_every_row_once(spark, tmp_path, monkeypatch):
+    hits = inputs(spark, data_dir("sf0.001")).impressions.filter("device_id not in ('', '0')").limit(500).cache()
+    root, folder = f"{shared_root(spark)}/tests/{uuid.uuid4().hex}", f"{tmp_path}/impressions.parquet"
+    hits.write.parquet(folder)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(quality, "_record_load", stop)
+        build_impressions_ingest(spark, str(tmp_path), root)
+    hits.limit(20).write.mode("append").parquet(folder)
+    for _ in range(2):
+        stored = build_impressions_ingest(spark, str(tmp_path), root)
+        assert Counter(stored.collect()) == Counter(spark.read.parquet(folder).collect())
