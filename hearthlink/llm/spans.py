@@ -109,12 +109,26 @@ def outside(spans: Column, known: Column) -> Column:
 
 def masked(text: Column, spans: Column, mask: str) -> Column:
     """The text with every stretch that spans cover (sorted by start) replaced by ``mask``."""
-    kept = F.aggregate(
-        spans, F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out")),
-        lambda done, x: F.struct(
-            F.greatest(done["at"], x["end"]).alias("at"),
-            F.when(x["start"] < done["at"], done["out"]).otherwise(F.concat(
-                done["out"], F.substring(text, (done["at"] + 1).cast("int"), (x["start"] - done["at"]).cast("int")),
-                F.lit(mask))).alias("out")),
-        lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
-    return F.when(F.size(spans) > 0, kept).otherwise(text)
+    def mark(held: Column) -> Column:
+        ends = running(F.transform(held, lambda x: x["end"]), F.greatest)
+        done = F.slice(F.concat(F.array(F.lit(0).cast("bigint")), ends), 1, F.size(held))
+        return F.zip_with(held, done, lambda x, at: F.struct(
+            at.alias("at"), x["start"].alias("start"), F.greatest(at, x["end"]).alias("end")))
+
+    def part(marks: Column) -> Column:
+        """The text from where the marks before these end to where these do; a piece of its own, since the search for a
+        position starts at the beginning."""
+        first, last = F.get(marks, F.lit(0))["at"], F.get(marks, F.size(marks) - 1)["end"]
+        own = F.struct(marks.alias("marks"), first.alias("first"),
+                       F.substring(text, (first + 1).cast("int"), (last - first).cast("int")).alias("text"))
+        return let(own, lambda held: F.array_join(F.transform(held["marks"], lambda x: F.when(
+            x["start"] >= x["at"], F.concat(F.substring(
+                held["text"], (x["at"] - held["first"] + 1).cast("int"), (x["start"] - x["at"]).cast("int")), F.lit(mask)))
+            .otherwise(F.lit(""))), ""))
+
+    def replace(marks: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(1), F.size(marks), F.lit(_PART)), lambda i: part(F.slice(marks, i, _PART)))
+        end = F.get(marks, F.size(marks) - 1)["end"]
+        return F.concat(F.array_join(parts, ""), F.substring(text, (end + 1).cast("int"), F.length(text)))
+
+    return F.when(F.size(spans) > 0, let(let(spans, mark), replace)).otherwise(text)
