@@ -62,17 +62,26 @@ def known_identifiers(text: Column) -> Column:
         "phone": F.filter(found(PHONE), lambda x: F.length(_digits(x["value"])).between(10, 15))})
 
 
+def _neighbours(docs: DataFrame) -> DataFrame:
+    """(wording) for every two successive words of every text."""
+    words = F.split(F.lower("text"), r"\s+")
+    return docs.select(F.explode(F.zip_with(words, F.slice(words, 2, F.size(words)),
+                                            lambda a, b: F.concat(a, F.lit(" "), b))).alias("wording"))
+
+
 def _patterns(edges: DataFrame, confidence: float, support: int, rounds: int, store: Store) -> DataFrame:
-    """(wording, score, k) of the patterns of high confidence, from ``edges(wording, value, times, seed, total)``.
+    """(wording, score, led, k) of the patterns of high confidence, from ``edges(wording, value, times, seed, total)``.
 
-    Scores only grow from round to round, and fall with ``total``.
+    ``led`` is how many occurrences lead to identifiers, as far as these are believed.  It only grows from round to round, and
+    no larger ``total`` raises it.
     """
     beliefs = edges.groupBy("value").agg(F.max("seed").alias("belief"))
     for _ in range(rounds):
         patterns = store(
             edges.join(store(beliefs, "beliefs"), "value").groupBy("wording")
-            .agg((F.sum(F.col("times") * F.col("belief")) / F.greatest(F.sum("times"), F.max("total"))).alias("score"),
+            .agg(F.sum(F.col("times") * F.col("belief")).alias("led"), F.greatest(F.sum("times"), F.max("total")).alias("all"),
                  F.count_if(F.col("belief") >= confidence).alias("k"))
+            .select("wording", (F.col("led") / F.col("all")).alias("score"), "led", "k")
             .where((F.col("score") >= confidence) & (F.col("k") >= support)), "patterns")
         beliefs = (edges.join(patterns, "wording", "left").groupBy("value")
                    .agg(F.greatest(F.max("seed"), F.coalesce(F.max("score"), F.lit(0.0))).alias("belief")))
@@ -102,12 +111,15 @@ def find_identifiers(spark: SparkSession, docs: DataFrame, confidence: float = 0
     graph = (seeds.union(others.select("wording", "value", F.lit(0.0))).groupBy("wording", "value")
              .agg(F.count("*").alias("times"), F.max("belief").alias("seed")))
     graph = store(graph, "graph")
-    # As if each wording occurred before identifiers alone: only what passes then needs its occurrences counted.
-    likely = _patterns(graph.withColumn("total", F.lit(0)), confidence, support, rounds, store).select("wording")
-    words = F.split(F.lower("text"), r"\s+")
-    pairs = docs.select(F.explode(F.zip_with(words, F.slice(words, 2, F.size(words)),
-                                             lambda a, b: F.concat(a, F.lit(" "), b))).alias("wording"))
-    totals = store(pairs.join(likely, "wording", "left_semi").groupBy("wording").agg(F.count("*").alias("total")), "totals")
+    # As if each wording occurred before identifiers alone: only what passes then needs its occurrences counted.  Most
+    # of that is common words, which occur too often in a few of the texts already.
+    likely = _patterns(graph.withColumn("total", F.lit(0)), confidence, support, rounds, store)
+    few = docs.where(F.pmod(F.xxhash64("text"), F.lit(64)) == 0)
+    common = (_neighbours(few).join(likely, "wording").groupBy("wording", "led").agg(F.count("*").alias("total"))
+              .where(F.col("total") * confidence > F.col("led")))
+    likely = store(likely.join(common, "wording", "left_anti").select("wording"), "likely")
+    totals = store(_neighbours(docs).join(likely, "wording", "left_semi").groupBy("wording").agg(F.count("*").alias("total")),
+                   "totals")
     patterns = _patterns(store(graph.join(totals, "wording"), "edges"), confidence, support, rounds, store)
     new = (others.join(patterns, "wording").groupBy("row")
            .agg(F.collect_list(F.struct("start", F.lit(4).alias("rank"), "end", F.lit("id").alias("kind"), "value",
