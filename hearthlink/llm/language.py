@@ -141,7 +141,7 @@ def fit_languages(sample: DataFrame, n_landmarks: int = 256, ridge: float = 1e-2
     return LanguageModel(languages, landmarks, (nystrom @ solved).astype(np.float32), weight / total - centre @ solved)
 
 
-def sample_passages(docs: DataFrame, per_language: int, passage: int) -> DataFrame:
+def sample_passages(docs: DataFrame, per_language: int, passage: int, store: Store) -> DataFrame:
     """(lang, text): a passage of ``passage`` characters at most from up to ``per_language`` different texts of each language.
 
     Texts and places are picked by hash, so reruns agree.  Copies of a text count once.
@@ -151,7 +151,8 @@ def sample_passages(docs: DataFrame, per_language: int, passage: int) -> DataFra
     counts = texts.groupBy("lang").agg(F.count("*").alias("n"))
     some = texts.join(counts, "lang").where(F.pmod("at", F.lit(1 << 20)) * F.col("n") <= F.lit(2 * per_language << 20))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("at", F.lit(1 << 20)), "at"))
-    some = some.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "at")
+    # Stored, so that its size is known before the join: a small choice is sent to the texts, which then stay in place.
+    some = store(some.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "at"), "chosen")
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - passage, F.lit(0)) + 1) + 1
     return (docs.withColumn("at", at).join(some, ["lang", "at"])
             .select("lang", "at", F.substring("text", start.cast("int"), F.lit(passage)).alias("text"))
@@ -171,7 +172,7 @@ def predict_language(docs: DataFrame, learn_from: Column, per_language: int = 40
     known = docs.where(learn_from & F.col("lang").isNotNull() & letters)
     store = Store(docs.sparkSession, "language")
     sample = store(sample_passages(known.select(F.col("lang").cast("string").alias("lang"),
-                                                F.col("text").cast("string").alias("text")), per_language, passage), "sample")
+                                                F.col("text").cast("string").alias("text")), per_language, passage, store), "sample")
     if sample.isEmpty():
         return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
     model = docs.sparkSession.sparkContext.broadcast(fit_languages(sample))
