@@ -17,10 +17,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthlink.config import BASE_TAXONOMY, Taxonomy
 from hearthlink.functions.expressions import (
     address_present,
     app_code,
     broadcast_if_small,
+    classify,
     device_present,
     epoch_seconds,
     resolved_ip,
@@ -217,3 +219,20 @@ def primary_address_moves(impressions: DataFrame, devices: DataFrame, earlier: d
     chosen = lambda top, name: top.groupBy("device_id").agg(F.min("ip").alias(f"{name}_ip"), F.max("hits").alias(f"{name}_hits"))
     return (chosen(old, "old").join(chosen(new, "new"), "device_id").join(stayed, "device_id", "left_anti")
             .select("device_id", "old_ip", "new_ip", "old_hits", "new_hits"))
+
+
+def first_class_hits(impressions: DataFrame, devices: DataFrame, country: str = "US",
+                     taxonomy: Taxonomy = BASE_TAXONOMY) -> DataFrame:
+    """(ip, device_id, first_mobile_ts, first_ott_ts) over usable hits of clean devices; NULL without hits of that class."""
+    first = lambda name: F.min(F.when(classify("platform_code", taxonomy) == name, F.col("ts")))
+    return (usable_hits(impressions).groupBy("ip", "device_id")
+            .agg(first("Mobile").alias("first_mobile_ts"), first("OTT").alias("first_ott_ts"))
+            .join(clean_device_ids(devices, country), "device_id", "left_semi"))
+
+
+def tv_arrivals(firsts: DataFrame, max_devices: int = 5) -> DataFrame:
+    """Household addresses known by phones before their first TV, with that TV (of equals, the smallest id)."""
+    tv = F.min(F.when(F.col("first_ott_ts").isNotNull(), F.struct("first_ott_ts", "device_id")))
+    return (firsts.groupBy("ip").agg(F.count(F.lit(1)).alias("devices"), F.min("first_mobile_ts").alias("first_mobile_ts"), tv.alias("tv"))
+            .filter((F.col("devices") <= max_devices) & (F.col("tv.first_ott_ts") > F.col("first_mobile_ts")))
+            .select("ip", "first_mobile_ts", "tv.first_ott_ts", F.col("tv.device_id").alias("ott_device_id")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlink.functions.expressions import month_start
+from hearthlink.functions.expressions import app_code, month_start
 from hearthlink.operators.devices import clean_device_rows
 
 
@@ -121,3 +121,17 @@ def starter_titles(identities: DataFrame, sessions: DataFrame, content: DataFram
             .join(seen, ["ott_device_id", "video_id"], "left_anti")
             .select("ott_device_id", "mobile_device_id", F.row_number().over(order).alias("position"), "video_id", "title",
                     "manual_time"))
+
+
+def unconfirmed_matches(identities: DataFrame, answered: DataFrame, graph: DataFrame, messaging_ids: DataFrame) -> DataFrame:
+    """Matched TVs whose phone's user has not yet said whether the TV is theirs, one row per messaging id of the phone.
+
+    ``answered(mobile_device_id, ott_device_id)`` lists the pairs with an answer.  Phones without a messaging id are absent.
+    """
+    matches = identities.filter(F.col("mobile_device_id").isNotNull()).select(
+        "mobile_device_id", F.col("device_id").alias("ott_device_id"), "probability")
+    apps = graph.groupBy(F.col("device_id").alias("ott_device_id")).agg(app_code(F.max("app")).alias("ott_app"))
+    phones = messaging_ids.select("messaging_id", F.col("device_id").alias("mobile_device_id"))
+    return (matches.join(answered, ["mobile_device_id", "ott_device_id"], "left_anti")
+            .join(apps, "ott_device_id").join(phones, "mobile_device_id")
+            .select("messaging_id", "mobile_device_id", "ott_device_id", "ott_app", "probability"))

@@ -126,6 +126,24 @@ def running_last(df: DataFrame, by: Sequence[str], order: Sequence[Column], valu
         *df.columns, *[F.coalesce(F.col(f"_l{i}"), F.col(f"_c{i}")).alias(o) for i, o in enumerate(outs)])
 
 
+def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[Column], values: Sequence[str], outs: Sequence[str],
+                chunks: int | None = None) -> DataFrame:
+    """For each of ``values``, its total over the rows up to and including each row, in ``order`` within ``by``.
+
+    The order has to be unique within a group.  ``by`` may be empty: one running total over all rows, still
+    spread over ``chunks`` tasks.
+    """
+    tagged = with_chunks(df, by, order, chunks)
+    upto = Window.partitionBy(*by, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = _stored(tagged.select("*", *[F.sum(v).over(upto).alias(f"_l{i}") for i, v in enumerate(values)]))
+    sizes = local.groupBy(*by, CHUNK).agg(*[F.sum(v).alias(f"_w{i}") for i, v in enumerate(values)])
+    before = Window.partitionBy(*by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, CHUNK, *[F.sum(f"_w{i}").over(before).alias(f"_o{i}") for i in range(len(values))])
+    joined = _join_prefix(local, offsets, by, [f"_o{i}" for i in range(len(values))])
+    total = lambda i: F.coalesce(f"_l{i}", F.lit(0)) + F.coalesce(f"_o{i}", F.lit(0))
+    return joined.select(*df.columns, *[total(i).alias(o) for i, o in enumerate(outs)])
+
+
 def first_by_order(df: DataFrame, by: Sequence[str], best: Sequence[Column]) -> DataFrame:
     """The row of each group that sorts first by ``best`` (which must be a total order within the group).
 

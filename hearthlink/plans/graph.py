@@ -185,6 +185,8 @@ FROM impressions
 _MOBILE = "('iphone','ipad','android','firetablet','android-samsung')"
 _BASE_OTT = "('tvos','xbox360','xboxone','roku','for-samsung','samsung','amazon','sony','ps4','ps3','tivo','androidtv','comcast','cox')"
 
+CLASS_SQL = f"CASE WHEN platform_code IN {_MOBILE} THEN 'Mobile' WHEN platform_code IN {_BASE_OTT} THEN 'OTT' END"
+
 PLATFORM_CLASSES_SQL = f"""
 SELECT platform_code,
   CASE WHEN platform_code IN {_MOBILE} THEN 'Mobile' WHEN platform_code IN {_BASE_OTT} THEN 'OTT' ELSE 'UNKNOWN' END AS base_class,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlink.config import APP_PREFIX, DEFAULTS, MOBILE_CODES, Params
+from hearthlink.operators import evaluation as ev
 from hearthlink.operators import features as ft
 from hearthlink.operators import model as mo
 from hearthlink.plans.features import SURVEY_FEATURES_CTE, login_feature_stage, survey_feature_stage
@@ -243,6 +244,39 @@ def login_match_model(spark: SparkSession, base: str, p: Params = DEFAULTS) -> D
     return mo.predict(model, _test(std), PRED_KEYS)
 
 
+def match_threshold_curve(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
+    """Precision and recall of the forest on the holdout at every cut-off, to choose how many false matches to accept."""
+    s = Stages(spark, base, p)
+    return ev.threshold_curve(s.store("holdout_predictions", lambda: forest_match_model(spark, base, p)))
+
+
+def build_login_model_check(spark: SparkSession, base: str, root: str, p: Params = DEFAULTS) -> DataFrame:
+    """Score login-labelled pairs with the model trained on survey answers; store ``<root>/login_scores`` and ``<root>/login_metrics``.
+
+    Pairs that lack a feature stay, without a score.
+    """
+    build_match_model(spark, base, root, p)
+    s = Stages(spark, base, p, root=root, reuse=("graph",))
+    pairs, keys = login_feature_stage(s), ["mobile_device_id", "ott_device_id"]
+    per_phone = s.login_labels().groupBy("mobile_device_id").agg(F.countDistinct("ott_device_id").alias("num_ott"))
+    frame = pairs.withColumn("mobile_registered", F.lit(1)).join(per_phone, "mobile_device_id", "left")
+    for similarity in pair_similarities(s, pairs, "login"):
+        frame = frame.join(similarity, keys, "left")
+    frame = s.store("login_check_frame", lambda: frame)
+    has_all = F.forall(F.array(*[F.col(c).isNotNull() for c in (*mo.LOG1P, *mo.LOG1P_ABS, *mo.PLAIN)]), lambda x: x)
+    order = ("ip", *keys, "label")
+    scores = score_frame(spark, root, frame.filter(has_all), order)
+    unscored = frame.filter(~has_all).select(*order, F.lit(None).cast("int").alias("prediction"), F.lit(None).cast("double").alias("probability"))
+    out = s.store("login_scores", lambda: scores.unionByName(unscored))
+    write_table(mo.holdout_metrics(out.filter("prediction is not null"), "survey forest on logins"), root + "/login_metrics")
+    return out
+
+
+def login_model_check(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
+    """Whole job: does the survey-trained model hold for viewers who were never surveyed?"""
+    return build_login_model_check(spark, base, new_run_folder(spark, "login_model_check"), p)
+
+
 def current_pairs(s: Stages, mobile_apps: tuple[str, ...] = tuple(APP_PREFIX + c for c in MOBILE_CODES)) -> DataFrame:
     """Every current candidate as a device pair, labelled or not.
 

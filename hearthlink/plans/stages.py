@@ -49,6 +49,9 @@ class Stages:
             self._stored[name] = build()
         return self._stored[name]
 
+    def stored_names(self) -> list[str]:
+        return list(self._stored)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

@@ -60,6 +60,28 @@ def stream_device_ip_activity(spark: SparkSession, base: str, store: str) -> Mer
     return table
 
 
+def stream_tv_arrivals(spark: SparkSession, base: str, store: str, max_devices: int = 5) -> DataFrame:
+    """Consume all available hit files and store the homes where a TV followed the phones, as ``<store>/arrivals``.
+
+    Kept per (address, device) are the earliest phone hit and the earliest TV hit.  Minima don't depend on arrival order, so
+    a late hit can change a home's row, or remove it when the TV proves older or the address crowded.
+    """
+    devices = read_table(spark, base, "devices")
+    table = MergedTable(spark, store + "/table", ("ip", "device_id"), {"first_mobile_ts": "min", "first_ott_ts": "min"},
+                        distribute_by=("ip",))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if not table.committed(batch_id):
+            table.merge(batch_id, g.first_class_hits(batch, devices))
+
+    _run(stream_files(spark, base, "impressions", IMPRESSIONS), store + "/_checkpoint", process)
+    firsts = table.current()
+    if firsts is None:
+        firsts = g.first_class_hits(read_table(spark, base, "impressions"), devices).limit(0)
+    write_table(g.tv_arrivals(firsts, max_devices), store + "/arrivals")
+    return read_stored(spark, store + "/arrivals")
+
+
 def stream_ott_view_time(spark: SparkSession, base: str, store: str, since: dt.datetime) -> MergedTable:
     """Consume all available session files and keep each device's positive manual viewing since ``since``."""
     table = MergedTable(spark, store + "/table", ("device_id",), {"manual_time": "sum"})
