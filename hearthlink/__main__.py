@@ -3,7 +3,8 @@
     python -m hearthlink <job> --input <folder with the raw tables> --output <folder for results> [options]
 
 Jobs: graph, candidates, candidate-changes, survey-features, login-features, migration, audience, training, scoring, tuning,
-viewers, matched-migration, ingest, stream-activity, stream-view-time.  Dates are ISO strings (YYYY-MM-DD); nothing reads the clock.
+viewers, matched-migration, confirmation-survey, households, login-check, ingest, stream-activity, stream-view-time,
+stream-arrivals.  Dates are ISO strings (YYYY-MM-DD); nothing reads the clock.
 """
 
 from __future__ import annotations
@@ -82,12 +83,20 @@ def main(argv: list[str] | None = None) -> None:
         identities.build_viewer_identities(spark, base, out, p)
     elif args.job == "matched-migration":
         identities.build_matched_migration(spark, base, out, p)
+    elif args.job == "confirmation-survey":
+        identities.build_confirmation_survey(spark, base, out, p)
+    elif args.job == "households":
+        identities.build_household_devices(spark, base, out, p=p)
+    elif args.job == "login-check":
+        model.build_login_model_check(spark, base, out, p)
     elif args.job == "ingest":
         quality.build_impressions_ingest(spark, base, out)
     elif args.job == "stream-activity":
         jobs.stream_device_ip_activity(spark, base, out)
     elif args.job == "stream-view-time":
         jobs.stream_ott_view_time(spark, base, out, p.recent_since)
+    elif args.job == "stream-arrivals":
+        jobs.stream_tv_arrivals(spark, base, out, p.max_devices_per_ip)
     else:
         ap.error(f"unknown job {args.job!r}")
 
