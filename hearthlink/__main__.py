@@ -4,7 +4,7 @@
 
 Jobs: graph, candidates, candidate-changes, survey-features, login-features, migration, audience, training, scoring, tuning,
 viewers, matched-migration, confirmation-survey, households, login-check, ingest, stream-activity, stream-view-time,
-stream-arrivals.  Dates are ISO strings (YYYY-MM-DD); nothing reads the clock.
+stream-arrivals, publish (catalog tables of a finished run; --input is its output folder, --output the database).  Dates are ISO strings (YYYY-MM-DD); nothing reads the clock.
 """
 
 from __future__ import annotations
@@ -95,6 +95,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.stream_device_ip_activity(spark, base, out)
     elif args.job == "stream-view-time":
         jobs.stream_ott_view_time(spark, base, out, p.recent_since)
+    elif args.job == "publish":
+        identities.publish_device_tables(spark, base, out)
     elif args.job == "stream-arrivals":
         jobs.stream_tv_arrivals(spark, base, out, p.max_devices_per_ip)
     else:

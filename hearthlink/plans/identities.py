@@ -15,7 +15,7 @@ from hearthlink.operators import identities as iv
 from hearthlink.operators import model as mo
 from hearthlink.plans import migration, model
 from hearthlink.plans.stages import Stages
-from hearthlink.sources.sinks import new_run_folder, read_stored, write_id_list, write_table
+from hearthlink.sources.sinks import new_run_folder, path_exists, publish_table, read_stored, write_id_list, write_table
 
 
 def accounts_stage(s: Stages) -> DataFrame:
@@ -134,3 +134,17 @@ def monthly_match_belief(spark: SparkSession, base: str, p: Params = DEFAULTS) -
     w = p.session_window
     states = s.store("pair_states", lambda: bl.monthly_states(pairs, s.t.impressions, s.t.sessions, w.start, w.end))
     return bl.match_beliefs(states, labelled)
+
+
+DEVICE_TABLES = ("graph", "viewer_identities", "household_devices")
+
+
+def publish_device_tables(spark: SparkSession, root: str, database: str, buckets: int = 200) -> list[str]:
+    """Publish the per-device tables that runs stored under ``root``, in equal buckets of ``device_id``; returns their names.
+
+    Analysts join them with each other all the time, which then needs no shuffle.
+    """
+    found = [name for name in DEVICE_TABLES if path_exists(spark, f"{root}/{name}/_SUCCESS")]
+    for name in found:
+        publish_table(read_stored(spark, f"{root}/{name}"), f"{database}.{name}", ("device_id",), buckets)
+    return [f"{database}.{name}" for name in found]

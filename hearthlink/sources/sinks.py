@@ -71,6 +71,16 @@ def write_table(
     writer.parquet(path)
 
 
+def publish_table(df: DataFrame, name: str, by: tuple[str, ...], buckets: int = 200) -> DataFrame:
+    """Save ``df`` as the catalog table ``name``, in ``buckets`` by a hash of ``by`` and sorted by it; returns the table.
+
+    The catalog keeps the layout, so tables with the same keys and number of buckets join without a shuffle.  An existing table
+    is never replaced.
+    """
+    df.repartition(buckets, *by).write.mode("errorifexists").bucketBy(buckets, *by).sortBy(*by).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
