@@ -106,7 +106,8 @@ def write_shards(spark: SparkSession, docs: DataFrame, key: int = 1, length: int
     are written each.  The files lie in the session's shared folder; those of tasks that were lost are not referred to.
     """
     store = Store(spark, "token_shards")
-    found = store(_sequences(docs, length, tokenizer_dir), "sequences", compression="zstd")
+    found = store(_sequences(docs, length, tokenizer_dir), "sequences", compression="zstd",
+                  **{"parquet.compression.codec.zstd.level": "6"})
     counts = dict(found.groupBy("part").count().collect())
     offsets = np.zeros(max(counts, default=0) + 2, np.int64)
     for part, n in counts.items():
@@ -120,7 +121,7 @@ def write_shards(spark: SparkSession, docs: DataFrame, key: int = 1, length: int
 
     @F.arrow_udf("binary")
     def packed(ids: pa.Array) -> pa.Array:
-        packer = zstandard.ZstdCompressor()
+        packer = zstandard.ZstdCompressor(level=6)
         return pa.array([packer.compress(x.as_buffer()) for x in ids], pa.binary())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,4 +184,4 @@ def read_shards(written: DataFrame, first_slot: int = 0, length: int = 2048) ->
 
 def training_order(spark: SparkSession, base: str) -> DataFrame:
     """All documents as token shards in training order: where each sequence lies and which documents it holds."""
-    return write_shards(spark, spark.read.parquet(f"{base}/documents.parquet")).drop("path")
+    return write_shards(spark, spark.read.parquet(f"{base}/documents.parquet"))
