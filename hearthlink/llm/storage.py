@@ -44,5 +44,5 @@ class Store:
 
     def __call__(self, df: DataFrame, name: str, **options: str) -> DataFrame:
         path = self.path(name)
-        df.write.parquet(path, **options)
+        df.write.options(**options).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
