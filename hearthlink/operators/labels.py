@@ -17,24 +17,25 @@ from hearthlink.functions.expressions import app_code, classify, ts_lit
 from hearthlink.operators.ordered import attach, first_by_order
 
 LABEL_COLUMNS = ("ip", "mobile_device_id", "ott_device_id", "ott_app", "mobile_registered", "button_id")
+DISMISSED = 2  # label of pairs whose survey question was shown but never answered
 
 
-def shown_answers(responses: DataFrame, campaigns: tuple[str, ...]) -> DataFrame:
-    """Responses of the given campaigns (exact names) that were shown and answered."""
-    return responses.filter(
-        F.col("campaign").isin(*campaigns) & F.col("has_impression") & F.col("button_id").isNotNull()
-    )
+def shown_answers(responses: DataFrame, campaigns: tuple[str, ...], dismissed: bool = False) -> DataFrame:
+    """Responses of the given campaigns (exact names) that were shown and answered, or also those ``dismissed`` unanswered."""
+    shown = responses.filter(F.col("campaign").isin(*campaigns) & F.col("has_impression"))
+    return shown if dismissed else shown.filter(F.col("button_id").isNotNull())
 
 
 def survey_labels_registered(candidates: DataFrame, responses: DataFrame, devices: DataFrame,
                              messaging_ids: DataFrame, campaigns: tuple[str, ...],
-                             mobile_apps: tuple[str, ...] = tuple(APP_PREFIX + c for c in MOBILE_CODES)) -> DataFrame:
+                             mobile_apps: tuple[str, ...] = tuple(APP_PREFIX + c for c in MOBILE_CODES),
+                             dismissed: bool = False) -> DataFrame:
     """Registered answers on dotted-IP candidates, expanded to each of the account's messaging-enabled phones.
 
     Such phones need not have been seen on the candidate's IP.
     """
     cands = candidates.filter(F.col("ip").contains("."))
-    answers = shown_answers(responses, campaigns).select("account_id", "button_id")
+    answers = shown_answers(responses, campaigns, dismissed).select("account_id", "button_id")
     reachable = messaging_ids.select("device_id").distinct()
     phones = (
         devices.filter((F.col("filter_tag") == 0) & F.col("first_view_ts").isNotNull() & F.col("app").isin(*mobile_apps))
@@ -51,11 +52,11 @@ def survey_labels_registered(candidates: DataFrame, responses: DataFrame, device
 
 
 def survey_labels_anonymous(candidates: DataFrame, responses: DataFrame, messaging_ids: DataFrame,
-                            campaigns: tuple[str, ...]) -> DataFrame:
+                            campaigns: tuple[str, ...], dismissed: bool = False) -> DataFrame:
     """Anonymous answers on dotted-IP candidates, joined by messaging id; no sign-on check."""
     cands = candidates.filter(F.col("ip").contains("."))
     lookup = messaging_ids.select("messaging_id", F.col("device_id").alias("mobile_device_id"))
-    answers = shown_answers(responses, campaigns).select("messaging_id", "button_id")
+    answers = shown_answers(responses, campaigns, dismissed).select("messaging_id", "button_id")
     return (
         cands.join(lookup, "messaging_id").join(answers, "messaging_id")
         .select("ip", "mobile_device_id", "ott_device_id", "ott_app", F.lit(0).alias("mobile_registered"), "button_id")
@@ -82,6 +83,22 @@ def consistent_labels(registered: DataFrame, anonymous: DataFrame) -> DataFrame:
     )
 
 
+def answered_or_dismissed(registered: DataFrame, anonymous: DataFrame) -> DataFrame:
+    """Labels 0 and 1 as in ``consistent_labels``, and 2 for pairs whose every question was dismissed (NULL button).
+
+    An answer outweighs dismissals of the same pair, and these rows go; pairs answered both 0 and 1 are dropped.
+    """
+    pair = ["mobile_device_id", "ott_device_id"]
+    labels = all_survey_labels(registered, anonymous)
+    answers = labels.groupBy(*pair).agg(F.min("button_id").alias("_lo"), F.max("button_id").alias("_hi"))
+    agreed = answers.filter(F.col("_lo").eqNullSafe(F.col("_hi"))).select(*pair, F.col("_lo").alias("_answer"))
+    return (
+        attach(labels, agreed, pair, "inner").filter(F.col("button_id").eqNullSafe(F.col("_answer")))
+        .select("ip", F.concat(*pair).alias("pairing_id"), *pair, "ott_app", "mobile_registered", "button_id",
+                F.coalesce("button_id", F.lit(DISMISSED)).alias("label"))
+    )
+
+
 def conflicting_answers(registered: DataFrame, anonymous: DataFrame) -> DataFrame:
     """Pairs answered both 0 and 1, with the number of IPs they were asked on."""
     return (

@@ -133,9 +133,11 @@ def complete(df: DataFrame) -> F.Column:
     return F.forall("features", lambda x: x.isNotNull())
 
 
-def with_vectors(df: DataFrame) -> DataFrame:
+def with_vectors(df: DataFrame, classes: int | None = None) -> DataFrame:
+    """Complete rows as the learners read them; ``classes`` states how many there are, in case some do not occur."""
+    known = {"metadata": {"ml_attr": {"type": "nominal", "num_vals": classes}}} if classes else {}
     return df.filter(complete(df)).withColumn("fv", array_to_vector("features")) \
-        .withColumn("label_d", F.col("label").cast("double"))
+        .withColumn("label_d", F.col("label").cast("double").alias("label_d", **known))
 
 
 def forest(num_trees: int = 150, max_depth: int = 390, min_leaf: int = 3, features_per_split: int | str = 1,
@@ -173,6 +175,23 @@ def predict(model, df: DataFrame, keys=("mobile_device_id", "ott_device_id", "ip
     return good.unionByName(missing)
 
 
+def predict_classes(model, df: DataFrame, names: tuple[str, ...], keys=("ip", "mobile_device_id", "ott_device_id")) -> DataFrame:
+    """The likeliest of the classes ``names`` (the first of equals) and ``<name>_probability`` of each.
+
+    ``label`` becomes its name too.  Rows whose features are incomplete are kept with NULL outputs.
+    """
+    probabilities = [f"{n}_probability" for n in names]
+    called = F.array(*[F.lit(n) for n in names])
+    scored = model.transform(df.filter(complete(df)).withColumn("fv", array_to_vector("features"))).withColumn(
+        "_p", vector_to_array("probability"))
+    good = scored.select(*keys, called[F.col("label")].alias("label"),
+                         F.element_at(called, F.array_position("_p", F.array_max("_p")).cast("int")).alias("prediction"),
+                         *[F.col("_p")[i].alias(p) for i, p in enumerate(probabilities)])
+    missing = df.filter(~complete(df)).select(*keys, called[F.col("label")].alias("label"), F.lit(None).cast("string").alias("prediction"),
+                                              *[F.lit(None).cast("double").alias(p) for p in probabilities])
+    return good.unionByName(missing)
+
+
 def holdout_metrics(predictions: DataFrame, model_name: str) -> DataFrame:
     """Row count, accuracy and match-class precision (NULL when nothing is predicted a match)."""
     p1 = F.col("prediction") == 1

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from hearthlink.config import APP_PREFIX, DEFAULTS, MOBILE_CODES, Params
 from hearthlink.operators import evaluation as ev
 from hearthlink.operators import features as ft
+from hearthlink.operators import labels as lb
 from hearthlink.operators import model as mo
-from hearthlink.plans.features import SURVEY_FEATURES_CTE, login_feature_stage, survey_feature_stage
+from hearthlink.plans.features import SURVEY_FEATURES_CTE, login_feature_stage, survey_feature_stage, survey_features_frame
 from hearthlink.plans.stages import Stages
 from hearthlink.sources.sinks import new_run_folder, read_stored, write_table
 
 PRED_KEYS = ("mobile_device_id", "ott_device_id", "ip", "label")
+SURVEY_CLASSES = ("match", "mismatch", "dismissed")  # by survey label
 
 
 def pair_similarities(s: Stages, pairs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
@@ -250,6 +252,44 @@ def match_threshold_curve(spark: SparkSession, base: str, p: Params = DEFAULTS)
     return ev.threshold_curve(s.store("holdout_predictions", lambda: forest_match_model(spark, base, p)))
 
 
+def match_learning_curve(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
+    """Match quality by the share of survey pairs used for training, to decide whether another survey round would pay."""
+    s = Stages(spark, base, p)
+    train, folds = _search_inputs(s)
+    rows = s.store("fold_rows", lambda: train.filter(mo.complete(train)).join(folds, ["mobile_device_id", "ott_device_id", "label"]))
+    pairs = rows.select("mobile_device_id", "ott_device_id", "fold").distinct()
+    return ev.learning_curve(rows, s.store("draws", lambda: ev.nested_draws(pairs)), mo.forest())
+
+
+def build_three_class_match_model(spark: SparkSession, base: str, root: str, p: Params = DEFAULTS) -> DataFrame:
+    """Train on answered and dismissed survey questions, so that no response is thrown away; all stored under ``root``.
+
+    Stored: ``scaling``, ``model``, ``metrics`` (accuracy, and precision of 'match', on the test rows) and ``predictions`` of
+    the test rows, which are returned.  Which pairs are exclusive is worked out anew with the dismissed ones.
+    """
+    s = Stages(spark, base, p, root=root)
+    pairs = s.store("pairs", lambda: lb.exclusive_pairs(
+        lb.answered_or_dismissed(s.survey_labels(True, dismissed=True), s.survey_labels(False, dismissed=True))))
+    feats = s.store("features", lambda: survey_features_frame(s.t, pairs, p))
+    frame = s.store("frame", lambda: mo.training_frame(feats, *pair_similarities(s, feats, "all"), flip=False))
+    split = s.store("split", lambda: mo.holdout_split(mo.log_features(frame)))
+    std, stats = standardized_stage(s, split=split)
+    write_table(mo.stats_frame(spark, stats), root + "/scaling")
+    model = mo.forest().fit(mo.with_vectors(std.filter(F.col("split") == "train"), classes=len(SURVEY_CLASSES)))
+    model.write().overwrite().save(root + "/model")
+    out = s.store("predictions", lambda: mo.predict_classes(model, _test(std), SURVEY_CLASSES))
+    called = F.col("prediction") == "match"
+    write_table(out.agg(
+        F.count(F.lit(1)).alias("test_rows"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.try_divide(F.count_if(called & (F.col("label") == "match")), F.count_if(called)).alias("precision")), root + "/metrics")
+    return out
+
+
+def three_class_match_model(spark: SparkSession, base: str, p: Params = DEFAULTS) -> DataFrame:
+    """Whole job: match, mismatch or dismissed, for the test rows of all shown survey questions."""
+    return build_three_class_match_model(spark, base, new_run_folder(spark, "three_class_match_model"), p)
+
+
 def build_login_model_check(spark: SparkSession, base: str, root: str, p: Params = DEFAULTS) -> DataFrame:
     """Score login-labelled pairs with the model trained on survey answers; store ``<root>/login_scores`` and ``<root>/login_metrics``.
 

@@ -96,17 +96,18 @@ class Stages:
         )
 
     # Labels --------------------------------------------------------------------------------------------
-    def survey_labels(self, registered: bool) -> DataFrame:
+    def survey_labels(self, registered: bool, dismissed: bool = False) -> DataFrame:
         t, p = self.t, self.p
 
         def build() -> DataFrame:
             if registered:
                 return lb.survey_labels_registered(self.candidates(True), t.survey_responses, t.devices,
-                                                   t.messaging_ids, p.registered_campaigns)
+                                                   t.messaging_ids, p.registered_campaigns, dismissed=dismissed)
             return lb.survey_labels_anonymous(self.candidates(False), t.survey_responses, t.messaging_ids,
-                                              p.anonymous_campaigns)
+                                              p.anonymous_campaigns, dismissed)
 
-        return self.lazy(f"survey_labels_{'registered' if registered else 'anonymous'}", build)
+        name = f"survey_labels_{'registered' if registered else 'anonymous'}"
+        return self.lazy(f"{name}_dismissed" if dismissed else name, build)
 
     def exclusive_pairs(self) -> DataFrame:
         return self.store(
