@@ -5,16 +5,12 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import SparkSession
 
-from hearthlink.llm.words import text_bytes
-
 # Split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -22,30 +18,11 @@ END_OF_TEXT = 1  # id that closes every document
 SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256  # the vocabulary's one special token, also where a text spells it out
 
 
-# Bytes that may follow a space at which a text can be cut: no token of PATTERN's parts spans a space and the
-# visible character after it.  Lead bytes shared with Unicode white space are left out, which only makes units longer.
-_VISIBLE = np.array([0x21 <= b < 0x7F or b >= 0x80 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
-
-
-def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each word's space, as binary values, and each text's range in them."""
-    data, offsets = text_bytes(texts)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (data[:-1] == 0x20) & _VISIBLE[data[1:]]
-    cut[offsets] = True
-    at = np.flatnonzero(cut)
-    if len(at) < 2:
-        return pa.array([], pa.large_binary()), np.zeros(len(offsets), np.int64)
-    units = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)])
-    return units, np.searchsorted(at, offsets)
-
-
 def document_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> Callable[[pa.Array], list[np.ndarray]]:
     """A function for use in tasks: texts to unsigned 16-bit ids, each list closed by ``END_OF_TEXT``.
 
     A NULL text counts as empty.  ``SPECIAL`` in a text becomes its one id.  The vocabulary file is read once here (1 MB) and
-    sent to the tasks, so workers need no local copy.  Each distinct word of a batch is encoded once; only texts
-    with ``SPECIAL``, which ends the white space before it, are encoded as a whole.
+    sent to the tasks, so workers need no local copy.
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as lines:
         ranks = spark.sparkContext.broadcast(dict(
@@ -56,21 +33,7 @@ def document_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> C
         if not made:
             made.append(tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks.value,
                                           special_tokens={SPECIAL: SPECIAL_ID}))
-        whole = pc.fill_null(pc.match_substring(texts, SPECIAL), False).to_numpy(zero_copy_only=False)
-        own = {i: made[0].encode(texts[i].as_py(), allowed_special="all") for i in np.flatnonzero(whole).tolist()}
-        if own:
-            texts = pc.if_else(pa.array(whole), "", texts)
-        units, first = _units(texts)
-        distinct = units.dictionary_encode()
-        known = [made[0].encode_ordinary(unit.decode()) for unit in distinct.dictionary.to_pylist()]
-        lengths = np.fromiter(map(len, known), np.int64, len(known))
-        flat = np.fromiter(chain.from_iterable(known), np.uint16, lengths.sum())
-        begin = np.cumsum(lengths) - lengths
-        which = distinct.indices.to_numpy()
-        sizes = lengths[which]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = flat[np.repeat(begin[which] - ends[:-1], sizes) + np.arange(ends[-1])]
-        return [np.append(np.array(own[i], np.uint16) if i in own else ids[ends[a]:ends[b]], np.uint16(END_OF_TEXT))
-                for i, (a, b) in enumerate(zip(first, first[1:]))]
+        whole = (made[0].encode_to_numpy(text or "", allowed_special="all") for text in texts.to_pylist())
+        return [np.append(ids, END_OF_TEXT).astype(np.uint16) for ids in whole]
 
     return encode
