@@ -58,6 +58,14 @@ def test_both_learners_agree_on_the_precision_of_a_setting(spark):
     assert sorted(r["rank"] for r in ours)[0] == 1
 
 
+def test_trees_learn_only_from_weighted_rows_and_answer_only_for_those_asked():
+    rng = np.random.default_rng(5)
+    bins, labels, learn = rng.integers(0, 32, (4, 80)).astype(np.uint8), rng.integers(0, 2, 80), rng.random(80) < 0.7
+    grow = lambda y, asked: grow_trees(bins, y, learn[None] * 1, rng, 4, 2, 30, "gini", asked=asked)
+    every = grow(labels, None)
+    assert np.array_equal(grow(np.where(learn, labels, 1 - labels), ~learn), np.where(learn, 0, every))
+
+
 def test_report_keeps_ties(spark):
     rows = [(0, 0.9, 0.1, 1), (1, 0.8, 0.1, 2), (2, 0.8, 0.2, 2), (3, 0.8, 0.0, 2), (4, 0.7, 0.0, 5)]
     found = mo.search_report(spark.createDataFrame(rows, "draw int, mean_precision double, std_precision double, rank int"))
