@@ -58,6 +58,25 @@ def test_both_learners_agree_on_the_precision_of_a_setting(spark):
     assert sorted(r["rank"] for r in ours)[0] == 1
 
 
+def test_both_learners_agree_on_the_accuracy_of_boosted_trees(spark):
+    train = _standardized(spark).filter("split = 'train'")
+    folds = mo.stratified_folds(train).cache()
+    ours, engine = (mo.boosted_random_search(spark, train, folds, 2, most_rows=n).orderBy("draw").collect() for n in (1000, 10))
+    assert [r[:7] for r in ours] == [r[:7] for r in engine]
+    for a, b in zip(ours, engine):
+        assert abs(a.mean_accuracy - b.mean_accuracy) < 0.06 and a.mean_accuracy > 0.75
+
+
+def test_a_search_of_boosted_trees_starts_few_jobs(spark):
+    train = _standardized(spark, 60).filter("split = 'train'")
+    folds = mo.stratified_folds(train).cache()
+    spark.sparkContext.setJobGroup("boosted search", "")
+    mo.boosted_random_search(spark, train, folds, 5).collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosted search"))
+    spark.sparkContext._jsc.clearJobGroup()
+    assert 0 < jobs < 50
+
+
 def test_trees_learn_only_from_weighted_rows_and_answer_only_for_those_asked():
     rng = np.random.default_rng(5)
     bins, labels, learn = rng.integers(0, 32, (4, 80)).astype(np.uint8), rng.integers(0, 2, 80), rng.random(80) < 0.7
