@@ -15,7 +15,9 @@ from hearthlink.operators import graph as g
 from hearthlink.operators import labels as lb
 from hearthlink.operators import migration as mg
 from hearthlink.operators import model as mo
+from hearthlink.config import Params
 from hearthlink.functions.expressions import app_code, cohort_of
+from hearthlink.plans.stages import Stages
 from hearthlink.sources.schemas import DEVICES, IMPRESSIONS, SESSIONS
 from hearthlink.sources.tables import MissingColumnsError, conform
 
@@ -229,3 +231,16 @@ def test_attributes_of_a_device_come_from_one_row(spark):
     devices = spark.createDataFrame(rows, "device_id string, account_id string, app string, filter_tag int, signup_country string, first_view_ts timestamp_ntz")
     got = {r.device_id: tuple(r)[1:] for r in dv.canonical_devices(devices).collect()}
     assert got == {"d": ("b", "app-b", 1, "US", at(5), 2), "e": ("x", "app-a", 0, None, None, 2)}
+
+
+def test_candidates_share_one_table_of_engaged_devices(spark, tmp_path):
+    sess = [("p", "app-iphone", at(9 * 86400), None, None, 400, 0, 400, "movie", 1, None),
+            ("a", "app-iphone", at(9 * 86400), None, None, 400, 0, 400, "movie", 1, None),
+            ("t", "app-roku", at(9 * 86400), None, None, 400, 0, 400, "movie", 1, None)]
+    devices = [("p", "acc", "app-iphone", 0, "US", T0), ("a", "a", "app-iphone", 0, "US", T0), ("t", "t", "app-roku", 0, "US", T0)]
+    spark.createDataFrame(sess, SESSIONS).write.parquet(f"{tmp_path}/sessions.parquet")
+    spark.createDataFrame(devices, DEVICES).write.parquet(f"{tmp_path}/devices.parquet")
+    s = Stages(spark, str(tmp_path), Params(as_of=T0 + dt.timedelta(days=30)), root=f"{tmp_path}/run")
+    assert {r.device_id for r in s.engaged(True).collect()} == {"p", "t"}
+    assert {r.device_id for r in s.engaged(False).collect()} == {"a", "t"}
+    assert s.stored_names() == ["engaged"]
