@@ -32,14 +32,16 @@ def household_pairs(graph: DataFrame, accounts: DataFrame) -> DataFrame:
     ``mobile_registered`` tells whether the phone's account is another id than its own; ``num_ott`` counts the TVs paired with
     the phone.  Addresses in the graph have few devices, so the pairs grow with the graph alone.
     """
-    side = lambda platform: graph.filter(F.col("platform") == platform).select("ip", "device_id").distinct()
-    phones = side("Mobile").join(accounts, "device_id").select(
-        "ip", F.col("device_id").alias("mobile_device_id"),
-        (F.col("account_id") != F.col("device_id")).cast("int").alias("mobile_registered"))
-    tvs = side("OTT").join(accounts.filter("anonymous"), "device_id").select("ip", F.col("device_id").alias("ott_device_id"))
-    pairs = phones.join(tvs, "ip").filter("mobile_device_id <> ott_device_id")
-    per_phone = pairs.groupBy("mobile_device_id").agg(F.countDistinct("ott_device_id").alias("num_ott"))
-    return pairs.join(per_phone, "mobile_device_id")
+    members = (graph.filter(F.col("platform").isin("Mobile", "OTT")).select("ip", "device_id", "platform").join(accounts, "device_id")
+               .filter((F.col("platform") == "Mobile") | F.col("anonymous")))
+    phone = F.struct(F.col("device_id").alias("mobile_device_id"),
+                     (F.col("account_id") != F.col("device_id")).cast("int").alias("mobile_registered"))
+    on = lambda platform, value: F.collect_set(F.when(F.col("platform") == platform, value))
+    pairs = (members.filter("ip is not null").groupBy("ip").agg(on("Mobile", phone).alias("phones"), on("OTT", F.col("device_id")).alias("tvs"))
+             .select("ip", F.explode("phones").alias("phone"), "tvs").select("ip", "phone.*", F.explode("tvs").alias("ott_device_id"))
+             .filter("mobile_device_id <> ott_device_id"))
+    tvs = F.collect_set("ott_device_id").over(Window.partitionBy("mobile_device_id"))  # a device has few addresses in the graph
+    return pairs.withColumn("num_ott", F.size(tvs).cast("bigint"))
 
 
 def viewer_identities(accounts: DataFrame, pairs: DataFrame, scores: DataFrame, threshold: float = 0.5) -> DataFrame:

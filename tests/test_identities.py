@@ -111,3 +111,14 @@ def test_monthly_viewers_and_titles_equal_plain_sql(spark, viewers):
         assert r.viewers <= r.accounts <= r.devices and r.accounts - r.viewers <= r.matchable_tvs
     content = spark.read.parquet(f"{data_dir('sf0.01')}/content.parquet")
     assert assert_same(iv.starter_titles(who, sessions, content), con, STARTER_TITLES_SQL) > 5
+
+
+def test_household_pairs_read_the_graph_once(spark):
+    """One join attaches the accounts; the pairs then come from the devices gathered by address."""
+    accounts = spark.createDataFrame([("p", "acc", False), ("t", "t", True), ("u", "u", True)], "device_id string, account_id string, anonymous boolean")
+    graph = spark.createDataFrame([("1.1", "p", "Mobile"), ("1.1", "t", "OTT"), ("1.2", "p", "Mobile"), ("1.2", "t", "OTT"), ("1.2", "u", "OTT")],
+                                  "ip string, device_id string, platform string")
+    pairs = iv.household_pairs(graph, accounts)
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert {(r.ip, r.ott_device_id, r.mobile_registered, r.num_ott) for r in pairs.collect()} == {
+        ("1.1", "t", 1, 2), ("1.2", "t", 1, 2), ("1.2", "u", 1, 2)}
