@@ -233,6 +233,24 @@ def test_attributes_of_a_device_come_from_one_row(spark):
     assert got == {"d": ("b", "app-b", 1, "US", at(5), 2), "e": ("x", "app-a", 0, None, None, 2)}
 
 
+def test_timeline_of_quiet_and_busy_devices(spark, monkeypatch):
+    """Only pairs with a busy device are cut into range slices, with the same rows."""
+    at = lambda m: T0 + dt.timedelta(minutes=m)
+    sess = spark.createDataFrame(
+        [(d, at(m), at(m), at(m + 3), 9, 0, 9) for d, step in (("p", 5), ("q", 7), ("tv", 2)) for m in range(0, 60, step)],
+        "device_id string, start_ts timestamp_ntz, play_start_ts timestamp_ntz, play_end_ts timestamp_ntz, view_time long, "
+        "autoplay_time long, manual_time long")
+    pairs = spark.createDataFrame([("1.1", "p", "tv"), ("1.1", "p", "q"), ("1.2", "tv", "tv")],
+                                  "ip string, mobile_device_id string, ott_device_id string")
+    timeline = lambda: sorted(ft.pair_timeline(pairs, sess, T0, at(99)).collect(), key=str)
+    sliced, calls = ft.running_last, []
+    monkeypatch.setattr(ft, "running_last", lambda *a, **k: calls.append(a) or sliced(*a, **k))
+    quiet = timeline()
+    assert len(quiet) == 12 + 30 + 12 + 9 + 30 and not calls
+    monkeypatch.setattr(ft, "BUSY_ROWS", 20)
+    assert timeline() == quiet and len(calls) == 1
+
+
 def test_candidates_share_one_table_of_engaged_devices(spark, tmp_path):
     sess = [("p", "app-iphone", at(9 * 86400), None, None, 400, 0, 400, "movie", 1, None),
             ("a", "app-iphone", at(9 * 86400), None, None, 400, 0, 400, "movie", 1, None),
