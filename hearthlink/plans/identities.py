@@ -33,8 +33,7 @@ def pair_feature_stage(s: Stages) -> DataFrame:
     Pairs without a time gap are left out first, since the model could not score them.
     """
     places, w = model.places_stage(s, pair_stage(s), "household"), s.p.session_window
-    pairs = s.store("household_gaps", lambda: pair_stage(s).join(
-        ft.gap_between(ft.pair_keys(pair_stage(s)), ft.last_raw_hits(places)), list(ft.PAIR)))
+    pairs = s.store("household_gaps", lambda: ft.gap_between(pair_stage(s), ft.last_raw_hits(places)))
     features = ft.viewing_features(pairs, s.t.sessions, w.start, w.end, s.p.recent_since)
     return s.store("household_features", lambda: mo.training_frame(
         features.withColumn("label", F.lit(None).cast("int")), *model.pair_similarities(s, pairs, "household"), flip=False))

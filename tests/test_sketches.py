@@ -40,3 +40,23 @@ def test_many_pairs_give_the_same_places_as_few(spark, monkeypatch):
     many = ft.device_places(pairs, hits, since)
     assert "bitmap" in many._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(map(tuple, many.collect())) == few and few
+
+
+def test_many_pairs_give_the_same_viewing_as_few(spark, monkeypatch):
+    sessions = spark.sql("""select concat('d', id % 40) device_id, timestamp_ntz'2019-09-01' + make_interval(0, 0, 0, 0, 0, id % 90) start_ts,
+        start_ts play_start_ts, start_ts + interval 5 minutes play_end_ts, 300L view_time, 0L autoplay_time, 300L manual_time,
+        if(id % 3 = 0, 'movie', 'episode') video_type, id % 11 video_id, id % 5 series_id from range(600)""")
+    pairs = spark.sql("select '10.0.0.1' ip, concat('d', id) mobile_device_id, concat('d', id + 10) ott_device_id from range(10)")
+    span = dt.datetime(2018, 10, 1), dt.datetime(2019, 10, 1)
+    viewing = lambda: sorted(map(tuple, ft.viewing_features(pairs, sessions, *span, None).collect()))
+    few = viewing()
+    monkeypatch.setattr(ft, "FEW_PAIRS", 5)
+    assert viewing() == few and len(few) == 10
+
+
+def test_a_gap_keeps_the_other_columns_of_its_pair(spark):
+    pairs = spark.sql("select '10.0.0.1' ip, 'p' mobile_device_id, 't' ott_device_id, 7L num_ott")
+    last = spark.sql("""select * from values ('p', '10.0.0.1', timestamp_ntz'2019-01-01 23:00'),
+        ('t', '10.0.0.1', timestamp_ntz'2019-01-03 01:00') as last(device_id, ip, last_ts)""")
+    assert [r.asDict() for r in ft.gap_between(pairs, last).collect()] == [
+        {"ip": "10.0.0.1", "mobile_device_id": "p", "ott_device_id": "t", "num_ott": 7, "timegap": 2}]
