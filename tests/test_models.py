@@ -65,6 +65,10 @@ def test_no_node_under_six_rows_splits(spark):
                 nodes += [node.leftChild(), node.rightChild()]
 
 
+def test_forests_keep_node_ids_between_levels():
+    assert mo.forest().getCacheNodeIds()
+
+
 def test_missing_value_of_a_constant_feature_scores_zero(spark):
     df = spark.createDataFrame([(1.0,), (None,)], "x double")
     assert [r.features for r in mo.standardize(df, ("x",), {"x": (1.0, 0.0)}).collect()] == [[0.0], [0.0]]
