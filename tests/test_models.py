@@ -65,10 +65,18 @@ def test_no_node_under_six_rows_splits(spark):
                 nodes += [node.leftChild(), node.rightChild()]
 
 
-def test_forests_keep_node_ids_between_levels():
+def test_forests_keep_node_ids_between_levels(spark):
     assert mo.forest().getCacheNodeIds()
 
 
+def test_many_training_rows_are_spread_over_tasks(spark):
+    rows = spark.range(0, 2 * mo.ROWS_PER_TASK + 1, numPartitions=1)
+    spread = mo.spread(rows)
+    assert spread.rdd.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
+    assert spread.agg(F.count("id"), F.sum("id")).first() == rows.agg(F.count("id"), F.sum("id")).first()
+    assert mo.spread(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() == 1
+
+
 def test_missing_value_of_a_constant_feature_scores_zero(spark):
     df = spark.createDataFrame([(1.0,), (None,)], "x double")
     assert [r.features for r in mo.standardize(df, ("x",), {"x": (1.0, 0.0)}).collect()] == [[0.0], [0.0]]
